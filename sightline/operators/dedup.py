@@ -84,15 +84,18 @@ def flag_duplicates(
     order_by: Sequence[str] = (),
     flag: str = "is_unique",
     row_id: Column | None = None,
+    order_all: bool = True,
 ) -> DataFrame:
     """Keep every row and add ``flag``: true for the one survivor of each key, false otherwise.
 
-    An empty key list marks every row unique without a shuffle; ``None`` is an error.
+    An empty key list marks every row unique without a shuffle; ``None`` is an error. With
+    ``order_all=False`` only ``order_by`` orders the copies, for tables where rows equal in those
+    columns are exact copies; the survivor shuffle then carries only those columns.
     """
     keys = _check_keys(keys)
     if not keys:
         return flag_all_unique(df, flag)
-    order = survivor_columns(df, keys, order_by)
+    order = survivor_columns(df, keys, order_by) if order_all else list(order_by)
     rows = with_row_id(df, row_id)
     survivors = rows.groupBy(*keys).agg(
         F.min(nulls_last_struct(order, [F.col(ROW_ID).alias(ROW_ID)]))[ROW_ID].alias(_SURVIVOR)
