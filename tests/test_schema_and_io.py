@@ -69,7 +69,7 @@ def test_unknown_format_and_mode_rejected_before_io(spark, scratch):
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json", "PARQUET", "Csv"])
 def test_round_trip_keeps_text_exactly(spark, scratch, fmt):
     # Made-up names with the spacing and Unicode the tables may carry.
-    rows = [(" Sønder Kiosk ", 1, "vélo"), ("Ōhashi, \"East\"", 2, "自転車 "), ("", 3, " car")]
+    rows = [(" Sønder Kiosk ", 1, "vélo"), ("Ōhashi, \"East\"", 2, "自転車 "), ("Line\nbreak", 3, " car")]
     df = spark.createDataFrame(rows, "geographical_location string, item_rank int, item_name string")
     path = os.path.join(scratch, "out")
     files.write_table(df, path, fmt)
@@ -82,6 +82,13 @@ def test_round_trip_keeps_text_exactly(spark, scratch, fmt):
     assert got == want
 
 
+def test_csv_reads_empty_text_as_null(spark, scratch):
+    df = spark.createDataFrame([("", None)], "a string, b string")
+    path = os.path.join(scratch, "empty")
+    files.write_table(df, path, "csv")
+    assert [tuple(r) for r in files.read_table(spark, path, "csv").collect()] == [(None, None)]
+
+
 def test_csv_empty_field_reads_as_null_and_casts_by_name(spark, scratch):
     rows = [(1, None, 3, " spaced ", 5)]
     path = os.path.join(scratch, "csv")

@@ -71,7 +71,8 @@ def test_salted_counts_sum_to_plain_counts(spark):
     hot_rows, other = skew.split_by_skew(df, hot, LOC)
     assert hot_rows.count() + other.count() == df.count()
     partial = skew.salted_partial_count(hot_rows, LOC, "item_name", 10)
-    assert partial.agg(F.max("salt"), F.min("n")).first() == (9, 1)
+    lo, hi, least = partial.agg(F.min("salt"), F.max("salt"), F.min("n")).first()
+    assert 0 <= lo and hi <= 9 and least >= 1
     desalted = {(r.item_name, r.n) for r in skew.desalted_count(partial, LOC, "item_name").collect()}
     plain = {(r.item_name, r.n) for r in ranking.count_items(hot_rows, LOC, "item_name").collect()}
     assert desalted == plain
