@@ -4,11 +4,16 @@ A payload is valid when it is a JSON object whose five detection fields are pres
 the four id and time fields being JSON integers within 64 bits and ``item_name`` a JSON string.
 Other fields are ignored. The text is parsed once into a VARIANT; its type information tells a
 JSON integer (BIGINT) from a string, a fraction or an integer beyond 64 bits (DECIMAL).
+
+The parse is laid out as successive projections: the parsed value, then each field, then the
+field types, then the verdict. Spark keeps a projection separate when merging it would repeat a
+costly expression, so every payload is parsed exactly once; a one-row generator over the verdict
+keeps later filters from pulling the parse back into the scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Detection fields in a payload and their SQL types.
@@ -27,37 +32,51 @@ _VARIANT_TYPE = {"bigint": "BIGINT", "string": "STRING"}
 REASONS = ["null_payload", "not_json", "missing_field", "bad_type"]
 VALID = "valid"
 
+_P = "__sl_payload_"
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def parse_payload(payload: str | Column = "payload") -> dict[str, Column]:
-    """Expressions for the parsed fields, the rejection reason and the validity flag.
 
-    Returns a dict with one entry per detection field (NULL unless the payload is valid),
-    ``reason`` (one of ``REASONS`` or ``'valid'``) and ``is_valid``.
-    """
-    p = F.col(payload) if isinstance(payload, str) else payload
-    v = F.try_parse_json(p)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """``df`` plus the five detection fields (NULL unless valid), ``reason`` and ``is_valid``."""
+    names = [n for n, _ in PAYLOAD_FIELDS]
+    parsed = df.withColumn(f"{_P}v", F.try_parse_json(F.col(payload)))
+    v = F.col(f"{_P}v")
+    fields = parsed.select(
+        "*",
+        # Text that parsed as JSON is an object exactly when it opens with a brace.
+        (v.isNotNull() & F.col(payload).rlike(r"^[ \t\r\n]*\{")).alias(f"{_P}object"),
+        *[F.try_variant_get(v, f"$.{n}", "variant").alias(f"{_P}f_{n}") for n in names],
+    )
+    typed = fields.select(
+        "*",
+        *[F.schema_of_variant(F.col(f"{_P}f_{n}")).alias(f"{_P}t_{n}") for n in names],
+        *[F.is_variant_null(F.col(f"{_P}f_{n}")).alias(f"{_P}null_{n}") for n in names],
+    )
     missing = F.lit(False)
     bad_type = F.lit(False)
-    for name, sql_type in PAYLOAD_FIELDS:
-        fv = _field(v, name)
-        missing = missing | fv.isNull() | F.is_variant_null(fv)
-        bad_type = bad_type | (F.schema_of_variant(fv) != F.lit(_VARIANT_TYPE[sql_type]))
+    for n, sql_type in PAYLOAD_FIELDS:
+        missing = missing | F.col(f"{_P}f_{n}").isNull() | F.col(f"{_P}null_{n}")
+        bad_type = bad_type | (F.col(f"{_P}t_{n}") != F.lit(_VARIANT_TYPE[sql_type]))
+    is_object = F.col(f"{_P}object")
     reason = (
-        F.when(p.isNull(), F.lit("null_payload"))
+        F.when(F.col(payload).isNull(), F.lit("null_payload"))
         .when(~is_object, F.lit("not_json"))
         .when(missing, F.lit("missing_field"))
         .when(bad_type, F.lit("bad_type"))
         .otherwise(F.lit(VALID))
     )
-    is_valid = reason == F.lit(VALID)
-    out: dict[str, Column] = {}
-    for name, sql_type in PAYLOAD_FIELDS:
-        out[name] = F.when(is_valid, F.try_variant_get(v, f"$.{name}", sql_type))
-    out["reason"] = reason
-    out["is_valid"] = is_valid
-    return out
+    judged = typed.withColumn("reason", reason)
+    valid = F.col("reason") == F.lit(VALID)
+    out = judged.select(
+        "*",
+        *[
+            F.when(valid, F.try_variant_get(F.col(f"{_P}f_{n}"), "$", t)).alias(n)
+            for n, t in PAYLOAD_FIELDS
+        ],
+        valid.alias("is_valid"),
+    )
+    kept = [c for c in df.columns if c not in names]
+    verdict = F.struct(*[F.col(c) for c in [*names, "reason", "is_valid"]])
+    # The parsed fields come out of a generator: a filter on them (is_valid, detection_oid, ...)
+    # stays above it instead of being rewritten into the scan with the whole parse inlined
+    # again. Filters on the message columns still reach the scan.
+    return out.select(*kept, F.inline(F.array(verdict)))

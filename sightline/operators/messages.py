@@ -22,8 +22,7 @@ VALID_REASON = VALID
 
 def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the five parsed detection fields (NULL unless valid), ``reason`` and ``is_valid``."""
-    parsed = parse_payload(payload)
-    return messages.select("*", *[e.alias(n) for n, e in parsed.items()])
+    return parse_payload(messages, payload)
 
 
 def with_event_time(df: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ publish order, computed as a distributed prefix scan).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,6 +159,8 @@ def late_arrivals(valid: DataFrame, limit_seconds: int = LAG_LIMIT_SECONDS) -> D
     partition) are combined with a small window and broadcast back; late messages are joined to
     their copies.
     """
+    # Ship the partition scan with the task instead of importing this package on the workers.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     order = ["publish_us", "message_id", "delivery_attempt"]
     distinct = valid.select(
         "message_id",
