@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.stats import upper_median
 from sightline.operators import lookup, ranking
+from sightline.sources import workspace
 
 DEFAULT_SAMPLE_FRACTION = 0.1
 DEFAULT_THRESHOLD = 3.0
@@ -104,6 +105,16 @@ def hot_keys(
     return detect_skewed_keys(key_frequencies(sampled, group), threshold).select(*group)
 
 
+def materialize_hot_keys(hot: DataFrame) -> DataFrame:
+    """The hot-key set written once to the session's shared checkpoint folder.
+
+    Deciding the plan needs the set's size (empty or not, small enough to broadcast); reading a
+    checkpoint answers both without computing the sample again.
+    """
+    workspace.work_root(hot.sparkSession)
+    return hot.checkpoint(eager=True)
+
+
 def _mark_hot(df: DataFrame, hot: DataFrame, group: Sequence[str], how: str) -> DataFrame:
     keyed = hot.select(*[F.col(c).alias(f"__sl_hk_{c}") for c in group])
     keyed = lookup.bounded_broadcast(keyed, HOT_KEYS_BROADCAST_MAX_ROWS)
@@ -157,14 +168,18 @@ def top_items_skew_aware(
     seed: int = DEFAULT_SEED,
     identity: Sequence[Column | str] | None = None,
     keep_count: bool = False,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Rank items per group over already deduplicated rows, salting hot groups.
 
-    Falls back to the plain count when the sample finds no hot group. Returns the group columns,
+    ``hot`` may give the hot groups found elsewhere; by default they are found on a sample of
+    ``df``. Falls back to the plain count when there is no hot group. Returns the group columns,
     ``item_rank`` and the item (and ``n`` with ``keep_count``).
     """
     ranking.check_top_x(top_x)
-    hot = hot_keys(df, group, sample_fraction, threshold, seed, identity)
+    if hot is None:
+        hot = hot_keys(df, group, sample_fraction, threshold, seed, identity)
+    hot = materialize_hot_keys(hot)
     if hot.isEmpty():
         counts = ranking.count_items(df, group, item)
     else:

@@ -83,19 +83,35 @@ def top_detected_by_geo_skewed(
     """
     ranking.check_top_x(top_x)
     survivors = detection_survivors(detections)
+    hot = sampled_hot_locations(detections, sample_fraction, skew_threshold, seed)
     top = skew.top_items_skew_aware(
         survivors,
         [LOCATION_ID],
         ITEM,
         top_x=top_x,
-        sample_fraction=sample_fraction,
-        threshold=skew_threshold,
         salt_factor=salt_factor,
-        seed=seed,
+        hot=hot,
     )
     return schema.conform_schema(name_locations(top, locations), schemas.TOP_ITEMS_OUTPUT)
 
 
+def sampled_hot_locations(
+    detections: DataFrame,
+    fraction: float = skew.DEFAULT_SAMPLE_FRACTION,
+    threshold: float = skew.DEFAULT_THRESHOLD,
+    seed: int = skew.DEFAULT_SEED,
+) -> DataFrame:
+    """Hot location ids from a sample of the survivors.
+
+    The sample is taken on the detection id before deduplication: all copies of a sampled id are
+    kept, so deduplicating the sample gives exactly the survivors of the sampled ids, each survivor
+    sampled with probability ``fraction``. Only the sampled tenth of the rows is shuffled.
+    """
+    sampled = skew.sample_rows(detections, fraction, seed, identity=DEDUP_KEYS)
+    freqs = skew.key_frequencies(detection_survivors(sampled), [LOCATION_ID])
+    return skew.detect_skewed_keys(freqs, threshold).select(LOCATION_ID)
+
+
 def top_detected_by_geo_daily(
     detections: DataFrame, locations: DataFrame, top_x: int | None = ranking.DEFAULT_TOP_X
 ) -> DataFrame:
