@@ -28,7 +28,10 @@ from sightline.streaming.source import (
 )
 
 TRIGGER = "10 seconds"
-RAW_LOOKBACK_DAYS = 7
+# Horizon within which a repeated detection id is recognised on the stream (raw retention).
+RAW_RETENTION = "7 days"
+_NEW_ID = "__sl_new_id_marker"
+_RAW_INPUT = ["message_id", "publish_time", "delivery_attempt", "detection_oid", "is_valid"]
 
 VALID_COLUMNS = [
     "message_id",
@@ -198,31 +201,41 @@ def start_dead_letter_only(
     return [start_dead_letters(read_message_stream(spark, source), paths, trigger)]
 
 
-def flag_raw_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, raw_path: str, lookback_days: int
-) -> DataFrame:
-    """Raw rows of one batch with ``is_duplicate``: not the first delivery within the batch, or
-    a detection already landed by another batch within ``lookback_days`` of ingestion."""
-    flagged = msg.flag_first_deliveries(batch).withColumn("ingest_date", utc_date("publish_time"))
-    if not workspace.path_exists(spark, raw_path):
-        return flagged
-    first_day = flagged.agg(F.min("ingest_date")).first()[0]
-    if first_day is None:
-        return flagged
-    landed = spark.read.parquet(raw_path)
-    earlier = (
-        landed.where(
-            F.col("is_valid")
-            & (F.col(sinks.BATCH_ID) != F.lit(batch_id))
-            & (F.col("ingest_date") >= F.date_sub(F.lit(first_day), lookback_days))
-        )
-        .select(F.col("detection_oid").alias("__sl_seen"))
-        .distinct()
+def raw_layer_stream(parsed: DataFrame, retention: str = RAW_RETENTION) -> DataFrame:
+    """Every parsed message, plus one marker row per detection id first seen in this micro-batch.
+
+    The markers come from Spark's streaming deduplication on ``detection_oid`` with a watermark on
+    the publish time, so the "already seen" state lives in the JVM state store, bounded by the
+    retention horizon and versioned with the checkpoint. ``flag_raw_batch`` turns a batch of this
+    stream into raw-layer rows.
+    """
+    rows = parsed.select(*_RAW_INPUT, F.lit(False).alias(_NEW_ID))
+    new_ids = (
+        parsed.where(F.col("is_valid"))
+        .select(*_RAW_INPUT)
+        .withWatermark("publish_time", retention)
+        .dropDuplicatesWithinWatermark(["detection_oid"])
+        .withColumn(_NEW_ID, F.lit(True))
     )
-    marked = flagged.join(earlier, flagged["detection_oid"] == earlier["__sl_seen"], "left")
-    return marked.withColumn(
-        "is_duplicate", F.col("is_duplicate") | (F.col("is_valid") & F.col("__sl_seen").isNotNull())
-    ).drop("__sl_seen")
+    return rows.unionByName(new_ids)
+
+
+def flag_raw_batch(batch: DataFrame) -> DataFrame:
+    """Raw-layer rows of one batch of ``raw_layer_stream``.
+
+    A valid row is a duplicate unless its detection id is new in this batch and the row is that
+    id's first delivery within the batch (earliest publish time, then message id, then attempt).
+    Both steps only touch the batch; a replayed batch reads the dedup state as it was before it
+    and gets the same flags.
+    """
+    rows = batch.where(~F.col(_NEW_ID)).drop(_NEW_ID)
+    new_ids = batch.where(F.col(_NEW_ID)).select(F.col("detection_oid").alias("__sl_new_id")).distinct()
+    first = msg.flag_first_deliveries(rows)
+    marked = first.join(new_ids, first["detection_oid"] == new_ids["__sl_new_id"], "left")
+    is_duplicate = F.col("is_valid") & (F.col("is_duplicate") | F.col("__sl_new_id").isNull())
+    return marked.withColumn("is_duplicate", is_duplicate).withColumn(
+        "ingest_date", utc_date("publish_time")
+    ).select(*RAW_STREAM_COLUMNS)
 
 
 def start_raw_layer(
@@ -230,23 +243,19 @@ def start_raw_layer(
     source: str,
     paths: StreamPaths,
     trigger: str | None = TRIGGER,
-    lookback_days: int = RAW_LOOKBACK_DAYS,
+    retention: str = RAW_RETENTION,
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """Land every message in the raw layer by ingestion date, flagging duplicates within the batch
-    and against detections landed by earlier batches; a replayed batch does not flag itself."""
+    """Land every message in the raw layer by ingestion date. A valid message is a duplicate
+    unless it is the first delivery of a detection id not seen within the retention horizon."""
     stream = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-
-    def flag(batch: DataFrame, batch_id: int) -> DataFrame:
-        return flag_raw_batch(spark, batch, batch_id, paths.landed, lookback_days).select(
-            *RAW_STREAM_COLUMNS
-        )
-
     q = sinks.start(
-        parsed_stream(stream),
+        raw_layer_stream(parsed_stream(stream), retention),
         "raw_layer",
         paths.checkpoint("raw_layer"),
-        sinks.batch_lander(paths.landed, flag, partition_by=["ingest_date"]),
+        sinks.batch_lander(
+            paths.landed, lambda batch, _id: flag_raw_batch(batch), ["ingest_date"], persist=True
+        ),
         trigger,
     )
     return [q]

@@ -31,12 +31,23 @@ def batch_lander(
     path: str,
     transform: Callable[[DataFrame, int], DataFrame] | None = None,
     partition_by: Sequence[str] = (),
+    persist: bool = False,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: optionally transform the batch, then land it idempotently."""
+    """A ``foreachBatch`` function: optionally transform the batch, then land it idempotently.
+
+    With ``persist`` the micro-batch is kept in memory while a transform that reads it several
+    times runs, so the stream's plan runs once per batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform is not None else batch
-        land_batch(out, batch_id, path, partition_by)
+        if persist:
+            batch.persist()
+        try:
+            out = transform(batch, batch_id) if transform is not None else batch
+            land_batch(out, batch_id, path, partition_by)
+        finally:
+            if persist:
+                batch.unpersist()
 
     return write
 
@@ -63,3 +74,4 @@ def start(
     )
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start()
+

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 
 from sightline.streaming import jobs, sinks
 from sightline.streaming.operators import LocationNames
-from sightline.streaming.source import parsed_stream
 from tests.helpers import locations
 
 _ARROW = pa.schema(
@@ -129,10 +128,15 @@ def test_raw_stream_flags_against_earlier_batches_but_not_itself(spark, scratch)
     raw = spark.read.parquet(paths.landed)
     flags = sorted((r.batch_id, r.detection_oid, r.is_duplicate) for r in raw.collect())
     assert flags == [(0, 1, False), (0, 2, False), (0, 2, True), (1, 1, True), (1, 3, False)]
-    # Flagging batch 1 again, as a replay does, gives the same flags: it does not see itself.
-    batch1 = parsed_stream(spark.read.parquet(os.path.join(source, "batch-001.parquet")))
-    again = jobs.flag_raw_batch(spark, batch1, 1, paths.landed, 7)
-    assert sorted((r.detection_oid, r.is_duplicate) for r in again.collect()) == [(1, True), (3, False)]
+    # Forget that batch 1 was committed: it runs again from the state as of batch 0 and lands the
+    # same flags in place of its own earlier output.
+    commits = os.path.join(paths.checkpoint("raw_layer"), "commits")
+    for name in ("1", ".1.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    jobs.await_all(jobs.start_raw_layer(spark, source, paths, trigger=None))
+    again = sorted((r.batch_id, r.detection_oid, r.is_duplicate) for r in spark.read.parquet(paths.landed).collect())
+    assert again == flags
 
 
 def test_lookup_snapshot_reloads_on_request(spark):
