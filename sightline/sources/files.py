@@ -17,9 +17,11 @@ FORMATS = ("parquet", "csv", "json")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 DEFAULT_MODE = "overwrite"
 
-# Options that keep text exactly as written: no trimming, UTF-8.
+# Options that keep text exactly as written: no trimming, UTF-8, quotes doubled inside quoted
+# fields as in RFC 4180.
 _CSV_READ_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -27,6 +29,7 @@ _CSV_READ_OPTIONS = {
 }
 _CSV_WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
