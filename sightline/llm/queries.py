@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import decontaminate
+from sightline.llm import decontaminate, exact_dedup, language_id
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,17 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.encode(F.array_join(F.array_sort(items), ","), "UTF-8"), 256).alias("items_sha256"),
         (F.col("found.hits") > 0).alias("contaminated"),
     )
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, which of the documents with the same text stays."""
+    marked = exact_dedup.mark_copies(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return marked.select("*", F.lower(F.hex("digest")).alias("text_sha256")).drop("digest")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the language that its text shows, learned from two thirds of the labels."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    found = language_id.identify_languages(docs, docs.filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "confident")
