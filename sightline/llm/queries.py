@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import decontaminate, exact_dedup, language_id
+from sightline.llm import decontaminate, exact_dedup, language_id, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
     found = language_id.identify_languages(docs, docs.filter(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "confident")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the chance that it is good by text, by metadata and by both, and the decision."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = quality.good_documents(_table(spark, tables_dir, "labels"))
+    found = quality.score_documents(docs, labels, keep=["doc_id"])
+    return found.select("row.doc_id", "text_score", "metadata_score", "quality_score", "keep")
