@@ -31,6 +31,7 @@ KEEP_SHARE = 0.995
 
 _BITS = 17
 _STEM_BYTES = 4
+_PRIOR_DOCUMENTS = 2.0
 _MEASURES = 7
 
 
@@ -138,10 +139,9 @@ def _evidence(examples: Sequence[Example], good: np.ndarray) -> np.ndarray:
     seen = np.zeros((2, 2 << _BITS))
     for example, label in zip(examples, good, strict=True):
         seen[int(label), example.slots] += 1
-    totals = np.array([max((good == 0).sum(), 1), max((good == 1).sum(), 1)])
-    expected = seen.sum(axis=0) / totals.sum()
-    shares = (seen + 4 * expected + 0.01) / (totals[:, None] + 4)
-    return np.log(shares[0] / shares[1]) * (seen.sum(axis=0) > 2)
+    share = (np.array([(good == 0).sum(), (good == 1).sum()]) + 1) / (len(good) + 2)
+    shrunk = seen + _PRIOR_DOCUMENTS * share[:, None]
+    return np.log(shrunk[0] / shrunk[1]) - np.log(share[0] / share[1])
 
 
 def _text_features(examples: Sequence[Example], evidence: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import decontaminate, exact_dedup, language_id, quality
+from sightline.llm import decontaminate, exact_dedup, language_id, ngram_join, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = quality.good_documents(_table(spark, tables_dir, "labels"))
     found = quality.score_documents(docs, labels, keep=["doc_id"])
     return found.select("row.doc_id", "text_score", "metadata_score", "quality_score", "keep")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the group that links of at least 90% common 3-word shingles put it in."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return ngram_join.similar_documents(docs, n=3, percent=90)

@@ -38,12 +38,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), rows
 
 
-def slices(offsets: np.ndarray, size: int = _SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about ``size`` bytes of text each, one row at least."""
+def slices(offsets: np.ndarray, size: int = _SLICE_BYTES, most: int = 1 << 30) -> Iterator[tuple[int, int]]:
+    """Ranges of ``most`` rows at most with about ``size`` bytes of text each, one row at least."""
     lo, rows = 0, len(offsets) - 1
     while lo < rows:
         hi = int(np.searchsorted(offsets, offsets[lo] + size, side="right")) - 1
-        hi = min(max(hi, lo + 1), rows)
+        hi = min(max(hi, lo + 1), lo + most, rows)
         yield lo, hi
         lo = hi
 
@@ -117,3 +117,33 @@ class WordHasher:
             out[lo:hi] = mix64((sums[e] - sums[s]) * self.inverses[s] + (e - s).astype(np.uint64))
             lo = hi
         return out
+
+
+_ROW_BITS = 12
+SHINGLE_BITS = 64 - _ROW_BITS
+
+
+def shingle_sets(column: pa.Array, n: int, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of ``n`` words: their values, sorted within each row, and the rows' offsets.
+
+    A row with fewer words has its whole sequence as one shingle; one without words has none. Values
+    are hashes of ``SHINGLE_BITS`` bits.
+    """
+    data, offsets = text_bytes(column)
+    hasher, parts, sizes = WordHasher(separators), [], [np.zeros(1, np.int64)]
+    for lo, hi in slices(offsets, most=1 << _ROW_BITS):
+        words = hasher.words(data, offsets[lo : hi + 1])
+        keys = []
+        counts = np.bincount(words.doc, minlength=hi - lo)
+        for k in range(1, n + 1):
+            hashes = chain64(words.hash, k)
+            doc = words.doc[: len(hashes)]
+            whole = doc == words.doc[k - 1 :] if k == n else counts[doc] == k
+            if k < n:  # only from the first word of a short row
+                whole &= np.r_[True, doc[1:] != doc[:-1]][: len(doc)]
+            keys.append(doc[whole].astype(np.uint64) << np.uint64(SHINGLE_BITS) | hashes[whole] >> np.uint64(_ROW_BITS))
+        sets = np.unique(np.concatenate(keys))
+        sizes.append(np.bincount((sets >> np.uint64(SHINGLE_BITS)).astype(np.int64), minlength=hi - lo))
+        parts.append(sets & np.uint64((1 << SHINGLE_BITS) - 1))
+    values = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+    return values, np.cumsum(np.concatenate(sizes))

@@ -18,10 +18,12 @@ def test_unseen_labels_are_predicted(spark, data_root):
     labels = good_documents(spark.read.parquet(f"{tables}/labels.parquet"))
     unseen = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(3)) == 0
     scored = score_documents(docs, labels.filter(~unseen), keep=["doc_id"]).select("row.doc_id", "keep")
-    rows = scored.join(labels.filter(unseen), "doc_id").groupBy("good").agg(F.avg(F.col("keep").cast("int")).alias("kept"))
-    kept = {r.good: r.kept for r in rows.collect()}
-    assert kept[1] > 0.97
-    assert kept[0] < 0.25
+    truth = spark.read.parquet(f"{tables}/labels.parquet").filter(unseen)
+    shares = scored.join(truth, "doc_id").groupBy("quality", "toxic").agg(F.avg(F.col("keep").cast("int")).alias("kept"))
+    kept = {(r.quality, r.toxic): r.kept for r in shares.collect()}
+    assert kept[1, 0] > 0.97
+    assert kept[0, 0] < 0.1
+    assert kept[1, 1] < 0.6
 
 
 def test_odd_rows(spark):
