@@ -147,3 +147,8 @@ def shingle_sets(column: pa.Array, n: int, separators: bytes = WHITE_SPACE) -> t
         parts.append(sets & np.uint64((1 << SHINGLE_BITS) - 1))
     values = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
     return values, np.cumsum(np.concatenate(sizes))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the given ranges, one range after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
