@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import decontaminate, exact_dedup, language_id, ngram_join, quality
+from sightline.llm import byte_bpe, decontaminate, exact_dedup, language_id, licenses, ngram_join, paragraphs, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +58,20 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the group that links of at least 90% common 3-word shingles put it in."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return ngram_join.similar_documents(docs, n=3, percent=90)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the number of tokens and digests of the ids and of the text decoded from them."""
+    ranks = byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return byte_bpe.token_digests(_table(spark, tables_dir, "documents"), ranks)
+
+
+def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph that nearly repeats one of an earlier document, with the one that stays."""
+    return paragraphs.repeated_paragraphs(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def whole_text_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the digest of its canonical text and the licence that this text is."""
+    known = spark.createDataFrame(licenses.KNOWN_LICENSES, "license_id string, text string")
+    return licenses.match_licenses(_table(spark, tables_dir, "documents"), known)
