@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,27 +31,58 @@ def band_count(similarity: float, rows: int = _BAND_ROWS, recall: float = RECALL
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 
 
+_PAIR = "key bigint, doc_id bigint, line int, first_doc_id bigint, first_line int"
+
+
+def _meet(key: np.ndarray, doc: np.ndarray, line: np.ndarray) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The first place of each key, and every other place with its key's first one."""
+    order = np.lexsort((line, doc, key))
+    key, doc, line = key[order], doc[order], line[order]
+    new = np.r_[True, key[1:] != key[:-1]][: len(key)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+
+    def rows(some: np.ndarray, found: bool) -> pa.RecordBatch:
+        others = [doc[first[some]], line[first[some]]]
+        columns = [key[some], doc[some], line[some], *others]
+        arrays = [pa.array(c, mask=None if found or k < 3 else np.ones(some.sum(), np.bool_)) for k, c in enumerate(columns)]
+        return pa.RecordBatch.from_arrays(arrays, names=["key", "doc_id", "line", "first_doc_id", "first_line"])
+
+    return rows(new, False), rows(~new, True)
+
+
 def _bander(bands: int):
-    """(place, text) to (key, place) for each band of each paragraph that has a shingle."""
+    """(doc_id, line, text) to the first place of each band, and pairs of places that share one."""
 
     def band(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, offsets = shingle_sets(batch.column(1), SHINGLE_WORDS)
+            values, offsets = shingle_sets(batch.column(2), SHINGLE_WORDS)
             filled = np.flatnonzero(np.diff(offsets))
             if not len(filled):
                 continue
-            place = batch.column(0).take(pa.array(filled))
+            doc, line = (batch.column(k).to_numpy()[filled] for k in (0, 1))
             for k in range(bands):
                 key = np.full(len(filled), k, np.uint64)
                 for row in range(k * _BAND_ROWS, (k + 1) * _BAND_ROWS):
                     odd = mix64(np.array([2 * row + 1], np.uint64))[0] | np.uint64(1)
                     mixed = values * odd
                     key = mix64(key + np.minimum.reduceat(mixed ^ (mixed >> np.uint64(29)), offsets[filled]))
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), place], names=["key", "place"])
+                yield from _meet(key.view(np.int64), doc, line)
 
     return band
 
 
+def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of the places that reached this partition with one key; pairs found before pass."""
+    kept = []
+    for batch in batches:
+        found = batch.column(3).is_valid()
+        yield batch.filter(found)
+        alone = batch.filter(pc.invert(found))
+        kept.append([alone.column(k).to_numpy() for k in range(3)])
+    if kept:
+        yield _meet(*(np.concatenate(c) for c in zip(*kept, strict=True)))[1]
+
+
 def _comparer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(place, first, text, first's text) to the pairs that are similar enough."""
     for batch in batches:
@@ -75,26 +107,15 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     lines = docs.filter("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
-    # equal paragraphs are one from here on
-    texts = lines.groupBy(F.sha2(F.encode("text", "UTF-8"), 256).alias("digest")).agg(
-        F.min(F.struct("doc_id", "line")).alias("place")
-    )
-    texts = scratch.keep(texts)
-    distinct = lines.join(texts, (F.col("doc_id") == F.col("place.doc_id")) & (F.col("line") == F.col("place.line"))).select("place", "text")
-    distinct = scratch.keep(distinct)
-    keys = distinct.mapInArrow(_bander(band_count(SIMILARITY)), f"key bigint, place {_PLACE}")
-    firsts = keys.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first != last")
-    pairs = keys.join(firsts, "key").filter("place != first").select("place", "first").distinct()
-    sides = pairs.join(distinct, "place").join(distinct.select(F.col("place").alias("first"), F.col("text").alias("other")), "first")
-    similar = sides.select("place", "first", "text", "other").mapInArrow(_comparer, f"place {_PLACE}, first {_PLACE}")
-    groups = connected_components(similar, scratch)
-    kept = texts.join(groups, texts["place"] == groups["node"], "left").select(
-        "digest", F.coalesce("component", "place").alias("kept")
-    )
-    scratch.drop(distinct)
-    own = lines.filter(F.trim("text") != "").select("doc_id", "line", F.sha2(F.encode("text", "UTF-8"), 256).alias("digest"))
-    return (
-        own.join(kept, "digest")
-        .filter((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("line") != F.col("kept.line")))
-        .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"))
+    places = lines.mapInArrow(_bander(band_count(SIMILARITY)), _PAIR).repartition("key").mapInArrow(_pairs, _PAIR)
+    place, first = F.struct("doc_id", "line"), F.struct(F.col("first_doc_id").alias("doc_id"), F.col("first_line").alias("line"))
+    pairs = scratch.keep(places.select(place.alias("place"), first.alias("first")).distinct())
+    used = pairs.select(F.explode(F.array("place", "first")).alias("place")).distinct()
+    texts = scratch.keep(used.join(lines.select(place.alias("place"), "text"), "place"))
+    others = texts.select(F.col("place").alias("first"), F.col("text").alias("other"))
+    sides = pairs.join(texts, "place").join(others, "first").select("place", "first", "text", "other")
+    groups = connected_components(sides.mapInArrow(_comparer, f"place {_PLACE}, first {_PLACE}"), scratch)
+    scratch.drop(texts, pairs)
+    return groups.filter("node != component").select(
+        "node.doc_id", "node.line", F.col("component.doc_id").alias("kept_doc_id"), F.col("component.line").alias("kept_line")
     )
