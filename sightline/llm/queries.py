@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import byte_bpe, decontaminate, exact_dedup, language_id, licenses, ngram_join, paragraphs, quality
+from sightline.llm import (
+    byte_bpe,
+    decontaminate,
+    exact_dedup,
+    language_id,
+    licenses,
+    lines,
+    ngram_join,
+    paragraphs,
+    quality,
+    substrings,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +86,13 @@ def whole_text_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the digest of its canonical text and the licence that this text is."""
     known = spark.createDataFrame(licenses.KNOWN_LICENSES, "license_id string, text string")
     return licenses.match_licenses(_table(spark, tables_dir, "documents"), known)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line that nearly repeats an earlier one, with the earliest such line."""
+    return lines.repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, what stays of its bytes without 50-byte strings of documents with smaller ids."""
+    return substrings.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
