@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,14 +100,24 @@ def write_table(
 def cast_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name, in declared order, cast to declared types.
 
-    Casting is lenient (``try_cast``): a text value that is not a number becomes NULL, as an empty
-    CSV field does. A missing column raises ``ValueError`` before any data is read.
+    An empty text field becomes NULL; any other text that does not cast fails the job, naming the
+    column. A missing column raises ``ValueError`` before any data is read.
     """
     have = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
         raise ValueError(f"missing column(s): {', '.join(missing)}")
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[_cast(df, f).alias(f.name) for f in schema.fields])
+
+
+def _cast(df: DataFrame, field: T.StructField) -> Column:
+    column = F.col(field.name)
+    value = column.try_cast(field.dataType)
+    if df.schema[field.name].dataType != T.StringType() or field.dataType == T.StringType():
+        return value
+    problem = F.concat(F.lit(f"column {field.name} does not cast to {field.dataType.simpleString()}: "), column)
+    bad = column.isNotNull() & (column != "") & value.isNull()
+    return F.when(bad, F.raise_error(problem).cast(field.dataType)).otherwise(value)
 
 
 def read_declared(

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import types as T
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -107,3 +108,12 @@ def test_save_modes(spark, scratch):
     with pytest.raises(AnalysisException):
         files.write_table(df, path, mode="error")
     assert sorted(r.x for r in files.read_table(spark, path).collect()) == [1, 1, 2, 2]
+
+
+def test_text_that_does_not_cast_fails_and_names_the_column(spark):
+    schema = T.StructType([T.StructField("detection_oid", T.LongType())])
+    good = spark.createDataFrame([("7",), ("",), (None,)], "detection_oid string")
+    assert [r[0] for r in files.cast_by_name(good, schema).collect()] == [7, None, None]
+    bad = spark.createDataFrame([("7",), ("d-1",)], "detection_oid string")
+    with pytest.raises(Exception, match="detection_oid"):
+        files.cast_by_name(bad, schema).collect()
