@@ -2,7 +2,8 @@
 
 A payload is valid when it is a JSON object whose five detection fields are present and non-null,
 the four id and time fields being JSON integers within 64 bits and ``item_name`` a JSON string.
-Other fields are ignored. The text is parsed once into a VARIANT; its type information tells a
+Other fields are ignored. The text is parsed once into a VARIANT, as the first element of an array
+with an end mark behind it, since the parser ignores what follows a complete value; its type information tells a
 JSON integer (BIGINT) from a string, a fraction or an integer beyond 64 bits (DECIMAL).
 
 The parse is laid out as successive projections: the parsed value, then each field, then the
@@ -33,18 +34,23 @@ REASONS = ["null_payload", "not_json", "missing_field", "bad_type"]
 VALID = "valid"
 
 _P = "__sl_payload_"
+_END = "#end"
 
 
 def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """``df`` plus the five detection fields (NULL unless valid), ``reason`` and ``is_valid``."""
     names = [n for n, _ in PAYLOAD_FIELDS]
-    parsed = df.withColumn(f"{_P}v", F.try_parse_json(F.col(payload)))
+    closed = F.concat(F.lit("["), F.col(payload), F.lit(f',"{_END}"]'))
+    parsed = df.withColumn(f"{_P}v", F.try_parse_json(closed))
     v = F.col(f"{_P}v")
     fields = parsed.select(
         "*",
-        # Text that parsed as JSON is an object exactly when it opens with a brace.
-        (v.isNotNull() & F.col(payload).rlike(r"^[ \t\r\n]*\{")).alias(f"{_P}object"),
-        *[F.try_variant_get(v, f"$.{n}", "variant").alias(f"{_P}f_{n}") for n in names],
+        # Text that parsed as one JSON value is an object exactly when it opens with a brace.
+        (
+            F.coalesce(F.try_variant_get(v, "$[1]", "string") == _END, F.lit(False))
+            & F.col(payload).rlike(r"^[ \t\r\n]*\{")
+        ).alias(f"{_P}object"),
+        *[F.try_variant_get(v, f"$[0].{n}", "variant").alias(f"{_P}f_{n}") for n in names],
     )
     typed = fields.select(
         "*",

@@ -1,7 +1,8 @@
 """UTC time buckets that do not depend on the session time zone.
 
 Event times arrive as epoch seconds. Dates and hour starts are computed with integer arithmetic on
-epoch seconds, so a session set to any time zone gives the same buckets.
+epoch seconds, so a session set to any time zone gives the same buckets. Seconds outside the years
+1 to 9999, such as a clock that counts microseconds, have no timestamp and no date: both are NULL.
 """
 
 from __future__ import annotations
@@ -11,15 +12,22 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
+# First second of year 1 and last second of year 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _in_calendar(epoch_seconds: Column, value: Column) -> Column:
+    return F.when(epoch_seconds.between(FIRST_SECOND, LAST_SECOND), value)
+
+
 def epoch_to_timestamp(epoch_seconds: str | Column) -> Column:
     """Epoch seconds as a TIMESTAMP instant."""
-    return F.timestamp_seconds(_col(epoch_seconds))
+    e = _col(epoch_seconds)
+    return _in_calendar(e, F.timestamp_seconds(e))
 
 
 def timestamp_to_epoch(ts: str | Column) -> Column:
@@ -29,8 +37,9 @@ def timestamp_to_epoch(ts: str | Column) -> Column:
 
 def utc_date_of_epoch(epoch_seconds: str | Column) -> Column:
     """The UTC calendar date of an epoch-seconds value."""
-    days = F.floor(_col(epoch_seconds) / F.lit(SECONDS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    e = _col(epoch_seconds)
+    days = F.floor(e / F.lit(SECONDS_PER_DAY)).cast("int")
+    return _in_calendar(e, F.date_from_unix_date(days))
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -41,7 +50,7 @@ def utc_date(ts: str | Column) -> Column:
 def utc_hour_start_of_epoch(epoch_seconds: str | Column) -> Column:
     """Start of the UTC hour holding an epoch-seconds value, as a TIMESTAMP."""
     e = _col(epoch_seconds)
-    return F.timestamp_seconds(e - F.pmod(e, F.lit(SECONDS_PER_HOUR)))
+    return _in_calendar(e, F.timestamp_seconds(e - F.pmod(e, F.lit(SECONDS_PER_HOUR))))
 
 
 def utc_hour_start(ts: str | Column) -> Column:

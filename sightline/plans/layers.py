@@ -9,6 +9,9 @@
 
 Processed and serving are written with dynamic partition overwrite, so a refresh, a replay or an
 increment rewrites exactly the event dates it produces and leaves every other date untouched.
+
+Raw rows expire long before processed ones. An increment therefore merges into the processed rows,
+and a replay leaves dates alone whose raw rows are no longer complete.
 """
 
 from __future__ import annotations
@@ -19,11 +22,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.payload import PAYLOAD_FIELDS
 from sightline.functions.timecols import date_to_epoch, utc_date_of_epoch
 from sightline.operators import messages as msg
 from sightline.plans.top_detected import name_locations
 from sightline.sources import files, workspace
 
+_TYPES = {
+    "message_id": "bigint",
+    "publish_time": "timestamp",
+    "delivery_attempt": "int",
+    "payload": "string",
+    **dict(PAYLOAD_FIELDS),
+    "is_valid": "boolean",
+    "is_duplicate": "boolean",
+    "ingest_date": "date",
+    "event_time": "timestamp",
+    "event_date": "date",
+    "geographical_location": "string",
+}
 RAW_COLUMNS = [
     "message_id",
     "publish_time",
@@ -57,6 +74,9 @@ SERVING_COLUMNS = [
     "publish_time",
 ]
 
+# What identifies a delivery; rows equal in both are exact copies.
+_DELIVERY = ["message_id", "delivery_attempt"]
+
 
 @dataclass(frozen=True)
 class LayerPaths:
@@ -127,8 +147,9 @@ def write_serving(serving: DataFrame, path: str) -> None:
 
 
 def read_layer(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A written layer with its columns in declared order."""
-    return spark.read.parquet(path).select(*columns)
+    """A written layer with its columns in declared order; one without rows reads as empty."""
+    schema = ", ".join(f"{c} {_TYPES[c]}" for c in columns)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 # --- jobs -------------------------------------------------------------------------------------
@@ -157,6 +178,12 @@ def _in_event_dates(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
+def incomplete_dates(raw: DataFrame, processed: DataFrame) -> DataFrame:
+    """Event dates with processed rows that the raw layer no longer holds."""
+    lost = processed.join(raw.select(*_DELIVERY), _DELIVERY, "left_anti")
+    return lost.select("event_date").distinct()
+
+
 def replay_raw(
     spark: SparkSession,
     paths: LayerPaths,
@@ -166,73 +193,113 @@ def replay_raw(
 ) -> DataFrame:
     """Rebuild processed and serving for event dates ``start``..``end`` (both included) from raw.
 
-    Only raw rows in the range are read; their duplicate flags are kept. Partitions of other dates
-    are not touched. Returns the whole serving layer afterwards.
+    Only raw rows in the range are read; their duplicate flags are kept. Other dates are not
+    touched, nor are dates that have lost raw rows: what they hold could not be rebuilt. Returns
+    the whole serving layer afterwards.
     """
     if end < start:
         raise ValueError(f"empty date range {start}..{end}")
     raw = read_layer(spark, paths.raw, RAW_COLUMNS)
     rows = _in_event_dates(raw.where(F.col("is_valid")), start, end)
-    processed = processed_layer(rows, locations)
-    write_processed(processed, paths.processed)
-    rebuilt = _in_event_dates(read_layer(spark, paths.processed, PROCESSED_COLUMNS), start, end)
-    write_serving(serving_layer(rebuilt), paths.serving)
+    in_range = F.col("event_date").between(F.lit(start), F.lit(end))
+    current = read_layer(spark, paths.processed, PROCESSED_COLUMNS).where(in_range)
+    rebuilt = processed_layer(rows, locations).join(incomplete_dates(rows, current), "event_date", "left_anti")
+    staging = workspace.new_folder(spark, "replay")
+    files.write_table(rebuilt.select(*PROCESSED_COLUMNS), staging)
+    staged = read_layer(spark, staging, PROCESSED_COLUMNS)
+    write_processed(staged, paths.processed)
+    write_serving(serving_layer(staged), paths.serving)
+    workspace.remove_own_folder(spark, staging)
     return read_layer(spark, paths.serving, SERVING_COLUMNS)
 
 
+def _mark_superseded(rows: DataFrame, superseded: DataFrame) -> DataFrame:
+    """``rows`` with those flagged as duplicates that are no longer a first delivery."""
+    marks = superseded.select(*_DELIVERY, F.lit(True).alias("__sl_superseded"))
+    flag = F.col("is_duplicate") | F.coalesce("__sl_superseded", F.lit(False))
+    return rows.join(marks, _DELIVERY, "left").withColumn("is_duplicate", flag).select(*rows.columns)
+
+
+def _of_dates(rows: DataFrame, dates: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is among ``dates``; NULL is a date of its own."""
+    return rows.join(dates, rows[column].eqNullSafe(dates["__sl_date"]), "left_semi")
+
+
 def append_increment(
     spark: SparkSession, increment: DataFrame, locations: DataFrame, paths: LayerPaths
 ) -> DataFrame:
     """Upsert a new delivery of messages into existing layers; returns the serving layer.
 
-    Rows already landed (same message id and delivery attempt) are skipped, so applying an
-    increment twice changes nothing. The new rows' duplicate flags are computed against all raw
-    rows, they are appended to raw, and processed and serving are rebuilt for exactly the event
-    dates the new rows touch. Earlier rows keep their flags: increments are expected to arrive in
-    publish order.
+    Deliveries already known (same message id and delivery attempt) are skipped, so applying an
+    increment twice changes nothing. New rows are compared with the first deliveries in the
+    processed layer, which outlive the raw ones. Where a new row precedes a known first delivery,
+    that one becomes a duplicate in every layer. Processed and serving are rewritten for the event
+    dates that change only, from the processed rows of these dates and the new ones.
+
+    Every step derives from what the layers hold, so an increment that failed half-way is
+    completed by applying it again.
     """
-    landed = read_layer(spark, paths.raw, RAW_COLUMNS)
-    landed_ids = landed.select("message_id", "delivery_attempt").distinct()
-    fresh = increment.join(
-        landed_ids,
-        (increment["message_id"] == landed_ids["message_id"])
-        & (increment["delivery_attempt"] == landed_ids["delivery_attempt"]),
-        "left_anti",
-    )
-    parsed = msg.parse_messages(fresh).withColumn("__sl_new", F.lit(True))
-    earlier = (
-        landed.where(F.col("is_valid"))
-        .select(*msg.MESSAGE_COLUMNS, "detection_oid")
-        .withColumn("__sl_new", F.lit(False))
-    )
-    both = parsed.unionByName(earlier, allowMissingColumns=True)
-    flagged = msg.flag_first_deliveries(both.withColumn("is_valid", F.coalesce("is_valid", F.lit(True))))
-    new_raw = (
-        flagged.where(F.col("__sl_new"))
-        .withColumn("ingest_date", msg.ingest_date())
-        .select(*RAW_COLUMNS)
-    )
     staging = workspace.new_folder(spark, "increment")
-    files.write_table(new_raw, staging)
-    staged = spark.read.parquet(staging).select(*RAW_COLUMNS)
-    write_raw(staged, paths.raw, mode="append")
-    touched = (
-        staged.where(F.col("is_valid"))
-        .select(utc_date_of_epoch("timestamp_detected").alias("event_date"))
-        .distinct()
-    )
-    raw = read_layer(spark, paths.raw, RAW_COLUMNS).where(F.col("is_valid"))
-    dated = raw.withColumn("__sl_date", utc_date_of_epoch("timestamp_detected"))
-    # The touched dates are at most the distinct event dates of one increment.
-    rows = dated.join(F.broadcast(touched), dated["__sl_date"] == touched["event_date"], "left_semi")
-    write_processed(processed_layer(rows.drop("__sl_date"), locations), paths.processed)
+    raw = read_layer(spark, paths.raw, RAW_COLUMNS)
     processed = read_layer(spark, paths.processed, PROCESSED_COLUMNS)
-    rebuilt = processed.join(F.broadcast(touched), "event_date", "left_semi")
+
+    parsed = msg.parse_messages(increment.select(*msg.MESSAGE_COLUMNS, "payload"))
+    files.write_table(parsed.drop("reason"), f"{staging}/parsed")
+    delivered = spark.read.parquet(f"{staging}/parsed")
+    ids = delivered.where(F.col("is_valid")).select("detection_oid").distinct()
+    known = processed.join(ids, "detection_oid", "left_semi")
+
+    fresh = delivered.join(processed.select(*_DELIVERY), _DELIVERY, "left_anti")
+    firsts = known.where(~F.col("is_duplicate")).select(*msg.MESSAGE_COLUMNS, *msg.FIELD_NAMES)
+    compared = fresh.withColumn("__sl_new", F.lit(True)).unionByName(
+        firsts.withColumns({"is_valid": F.lit(True), "__sl_new": F.lit(False)}), allowMissingColumns=True
+    )
+    flagged = msg.flag_first_deliveries(compared).withColumn("ingest_date", msg.ingest_date())
+    files.write_table(flagged, f"{staging}/flagged")
+    flagged = spark.read.parquet(f"{staging}/flagged")
+    new = flagged.where(F.col("__sl_new")).select(*RAW_COLUMNS)
+    superseded = flagged.where(~F.col("__sl_new") & F.col("is_duplicate"))
+
+    changed = flagged.where(F.when(F.col("__sl_new"), F.col("is_valid")).otherwise(F.col("is_duplicate")))
+    served = read_layer(spark, paths.serving, SERVING_COLUMNS).join(ids, "detection_oid", "left_semi")
+    first = ["event_date", "detection_oid", "message_id", "publish_time"]
+    expected, served = known.where(~F.col("is_duplicate")).select(*first), served.select(*first)
+    unserved = expected.exceptAll(served).union(served.exceptAll(expected))  # left by a failed run
+    dates = changed.select(utc_date_of_epoch("timestamp_detected").alias("__sl_date")).union(unserved.select("event_date"))
+    files.write_table(dates.distinct(), f"{staging}/dates")
+    touched = spark.read.parquet(f"{staging}/dates")
+
+    reflagged = _of_dates(raw, superseded.select(F.col("ingest_date").alias("__sl_date")).distinct(), "ingest_date")
+    write_raw(_mark_superseded(reflagged, superseded), paths.raw)
+    landed = read_layer(spark, paths.raw, RAW_COLUMNS).select(*_DELIVERY)
+    write_raw(new.join(landed, _DELIVERY, "left_anti").select(*RAW_COLUMNS), paths.raw, mode="append")
+
+    kept = _mark_superseded(_of_dates(processed, touched, "event_date"), superseded)
+    files.write_table(kept.unionByName(processed_layer(new, locations)), f"{staging}/processed")
+    rebuilt = read_layer(spark, f"{staging}/processed", PROCESSED_COLUMNS)
+    write_processed(rebuilt, paths.processed)
     write_serving(serving_layer(rebuilt), paths.serving)
     workspace.remove_own_folder(spark, staging)
     return read_layer(spark, paths.serving, SERVING_COLUMNS)
 
 
+def rows_per_date(spark: SparkSession, paths: LayerPaths) -> DataFrame:
+    """Valid rows that each layer holds per event date, and whether raw still has all of them."""
+    raw = read_layer(spark, paths.raw, RAW_COLUMNS).where(F.col("is_valid"))
+    dates = {
+        "raw_rows": raw.select(utc_date_of_epoch("timestamp_detected").alias("event_date")),
+        "processed_rows": read_layer(spark, paths.processed, PROCESSED_COLUMNS).select("event_date"),
+        "serving_rows": read_layer(spark, paths.serving, SERVING_COLUMNS).select("event_date"),
+    }
+    counts = [
+        rows.groupBy("event_date").agg(*[(F.count(F.lit(1)) if n == name else F.lit(0)).alias(n) for n in dates])
+        for name, rows in dates.items()
+    ]
+    both = counts[0].union(counts[1]).union(counts[2])
+    total = both.groupBy("event_date").agg(*[F.sum(n).alias(n) for n in dates])
+    return total.withColumn("replayable", F.col("raw_rows") == F.col("processed_rows"))
+
+
 # --- retention --------------------------------------------------------------------------------
 
 

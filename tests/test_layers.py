@@ -111,3 +111,66 @@ def test_tiers_by_age(spark, scratch):
     layers.drop_own_partitions(spark, paths, layers.expired_partitions(tiers))
     assert not os.path.exists(os.path.join(paths.raw, "ingest_date=2026-03-01"))
     assert spark.read.parquet(paths.raw).where(F.col("ingest_date") == "2026-03-04").count() == 1
+
+
+def _oids(serving):
+    return sorted(r.detection_oid for r in serving.collect())
+
+
+def test_history_outlives_expired_raw_rows(spark, scratch):
+    paths = layers.LayerPaths(os.path.join(scratch, "layers"))
+    locs = locations(spark, [(1, "North")])
+    ts = int(T0.timestamp())
+    layers.refresh_layers(spark, _messages(spark, _base_rows()), locs, paths)
+    layers.drop_own_partitions(spark, paths, [("raw", T0.date())])
+    increment = _messages(spark, [(9, 86400 * 9, 1, _payload(1009, 1, "car", ts + 5))])
+    assert _oids(layers.append_increment(spark, increment, locs, paths)) == [1001, 1002, 1003, 1009]
+    replayed = layers.replay_raw(spark, paths, locs, T0.date(), dt.date(2026, 3, 4))
+    assert _oids(replayed) == [1001, 1002, 1003, 1009]
+
+
+def test_increment_is_completed_after_a_failure(spark, scratch, monkeypatch):
+    paths = layers.LayerPaths(os.path.join(scratch, "layers"))
+    locs = locations(spark, [(1, "North")])
+    ts = int(T0.timestamp())
+    layers.refresh_layers(spark, _messages(spark, _base_rows()), locs, paths)
+    increment = _messages(spark, [(7, 50, 1, _payload(1007, 1, "car", ts + 5))])
+
+    def fail(*_):
+        raise OSError("lost")
+
+    for step in ("write_processed", "write_serving"):
+        with monkeypatch.context() as broken:
+            broken.setattr(layers, step, fail)
+            try:
+                layers.append_increment(spark, increment, locs, paths)
+            except OSError:
+                pass
+    assert _oids(layers.append_increment(spark, increment, locs, paths)) == [1001, 1002, 1003, 1007]
+    assert layers.read_layer(spark, paths.raw, layers.RAW_COLUMNS).count() == 6
+
+
+def test_earlier_delivery_that_arrives_late_takes_over(spark, scratch):
+    paths = layers.LayerPaths(os.path.join(scratch, "layers"))
+    locs = locations(spark, [(1, "North")])
+    ts = int(T0.timestamp())
+    layers.refresh_layers(spark, _messages(spark, _base_rows()), locs, paths)
+    increment = _messages(spark, [(0, 0, 1, _payload(1001, 1, "van", ts + 86400))])
+    serving = layers.append_increment(spark, increment, locs, paths)
+    assert _oids(serving) == [1001, 1002, 1003]
+    assert serving.where("detection_oid = 1001").first().item_name == "van"
+    for path, columns in ((paths.raw, layers.RAW_COLUMNS), (paths.processed, layers.PROCESSED_COLUMNS)):
+        copies = layers.read_layer(spark, path, columns).where("detection_oid = 1001")
+        assert sorted((r.message_id, r.delivery_attempt, r.is_duplicate) for r in copies.collect()) == [
+            (0, 1, False), (1, 1, True), (1, 2, True)
+        ]
+
+
+def test_layers_without_a_valid_message_and_with_a_wrong_clock(spark, scratch):
+    locs = locations(spark, [(1, "North")])
+    paths = layers.LayerPaths(os.path.join(scratch, "none"))
+    assert layers.refresh_layers(spark, _messages(spark, [(3, 3, 1, "not json")]), locs, paths).count() == 0
+    paths = layers.LayerPaths(os.path.join(scratch, "clock"))
+    micros = int(T0.timestamp()) * 1_000_000
+    serving = layers.refresh_layers(spark, _messages(spark, [(1, 1, 1, _payload(1, 1, "car", micros))]), locs, paths)
+    assert [(r.timestamp_detected, r.event_time, r.event_date) for r in serving.collect()] == [(micros, None, None)]

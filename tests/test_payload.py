@@ -27,6 +27,9 @@ CASES = [
     (GOOD.replace('"item_name":"car"', '"item_name":7'), "bad_type"),
     (GOOD, "valid"),
     (GOOD[:-1] + ',"confidence":0.8,"bbox":[1,2,3,4]}', "valid"),
+    (GOOD + " x", "not_json"),
+    (GOOD + GOOD, "not_json"),
+    (GOOD + "," + GOOD, "not_json"),
     (GOOD.replace('"detection_oid":3', '"detection_oid":9223372036854775807'), "valid"),
     (GOOD.replace('"detection_oid":3', '"detection_oid":-9223372036854775808'), "valid"),
 ]
