@@ -1,8 +1,12 @@
 """Near-duplicate lines by an exact set-similarity join, with built-in functions only.
 
 A line's set holds its distinct words, ordered from rare to common. Two sets with a Jaccard similarity
-of 0.8 share a word among the first fifth of each, so only these prefixes are joined. Sizes and
-positions rule out most pairs; the others are compared in full. Lines with equal sets are one set.
+of 0.8 share a word among the first fifth of each, so only these prefixes are joined. Sizes, positions
+and a 64-bit summary of each set rule out most pairs; the texts of the others are compared.
+
+Large groups of similar lines would give all their pairs. Each line is therefore first compared with
+the earliest lines that have its least or its greatest word hash. If one is similar, only lines before
+that one can be the earliest match, and the join looks for no others.
 """
 
 from __future__ import annotations
@@ -10,59 +14,114 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightline.llm.components import Scratch
+
 #: Similarity in percent.
 PERCENT = 80
-#: Cells of the word-count table that orders words; it is small whatever the corpus.
-_CELLS = 1 << 14
+#: Cells of the word-count table that orders words; its size does not depend on the corpus.
+_CELLS = 1 << 17
+
+
+def _place() -> Column:
+    return F.struct("doc_id", "line")
 
 
 def _cell(word: Column) -> Column:
     return F.pmod(F.hash(word), F.lit(_CELLS))
 
 
+def _words(text: str) -> Column:
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), " ")), "")
+
+
 def word_order(lines: DataFrame) -> Column:
     """An array literal with a word count for each cell of hashed words."""
-    words = lines.select(F.explode(F.split(F.lower("text"), r" ")).alias("word"))
-    counts = {r.cell: r.n for r in words.groupBy(_cell(F.col("word")).alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    words = lines.select(F.explode(F.split(F.lower("text"), " ")).alias("word"))
+    counts = dict(words.groupBy(_cell(F.col("word"))).count().collect())
     return F.split(F.lit(",".join(str(counts.get(k, 0)) for k in range(_CELLS))), ",").cast("array<bigint>")
 
 
+def _summary(words: Column) -> Column:
+    """One bit for each of 64 classes of words: whether the set has an odd number of them."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(w, F.lit(64)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+
+
+def _may_match(x: str, y: str) -> Column:
+    """Whether sizes and summaries leave room for the similarity: every odd class that differs is a
+    word that only one of the sets has."""
+    a, b = F.col(f"{x}.size"), F.col(f"{y}.size")
+    apart = F.bit_count(F.col(f"{x}.summary").bitwiseXOR(F.col(f"{y}.summary")))
+    return (a * 100 >= b * PERCENT) & (b * 100 >= a * PERCENT) & (apart * (100 + PERCENT) <= (a + b) * (100 - PERCENT))
+
+
+def _earliest_similar(pairs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """(place, match): of the candidates in ``pairs`` (place, other), the earliest that is similar."""
+    pairs = scratch.keep(pairs.distinct())
+    used = pairs.select(F.explode(F.array("place", "other")).alias("place")).distinct()
+    texts = scratch.keep(used.join(lines.select(_place().alias("place"), "text"), "place"))
+    sets = texts.select("place", _words("text").alias("words"))
+    others = sets.select(F.col("place").alias("other"), F.col("words").alias("other_words"))
+    common, sizes = F.size(F.array_intersect("words", "other_words")), F.size("words") + F.size("other_words")
+    similar = pairs.join(sets, "place").join(others, "other").filter(common * 100 >= (sizes - common) * PERCENT)
+    found = scratch.keep(similar.groupBy("place").agg(F.min("other").alias("match")))
+    scratch.drop(pairs, texts)
+    return found
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, first_doc_id, first_line) for each line similar to an earlier one, and that one.
+    """(doc_id, line, first_doc_id, first_line) for each line similar to an earlier one, and the earliest such.
 
     Lines are ordered by doc_id and position and count from 0. Words stand between spaces, A-Z as a-z.
     Blank lines, NULL texts and rows without id have no matches.
     """
+    scratch = Scratch(docs.sparkSession, "lines")
     lines = docs.filter("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text")
     ).filter("trim(text) != ''")
     counts = word_order(lines)
-    words = F.array_remove(F.array_distinct(F.split(F.lower("text"), r" ")), "")
-    ordered = F.array_sort(F.transform(words, lambda w: F.struct(F.element_at(counts, _cell(w) + 1).alias("n"), F.xxhash64(w).alias("w"))))
-    sets = lines.select("doc_id", "line", F.transform(ordered, lambda s: s["w"]).alias("words")).withColumn("id", F.xxhash64("words"))
-    firsts = sets.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    size = F.size("words")
-    prefix = F.slice("words", F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1)
-    tokens = sets.select("id", size.alias("size"), F.posexplode(prefix).alias("at", "word")).distinct()
-    a, b = tokens.alias("a"), tokens.alias("b")
-    needed = F.ceil((F.col("a.size") + F.col("b.size")) * PERCENT / (100 + PERCENT))
-    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    pairs = (
-        a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.size") * 100 >= F.col("b.size") * PERCENT) & (F.col("b.size") * 100 >= F.col("a.size") * PERCENT))
-        .filter(left + F.least("a.at", "b.at") >= needed)
-        .select(F.col("a.id").alias("x"), F.col("b.id").alias("y"))
-        .distinct()
+    ranked = F.transform(_words("text"), lambda w: F.struct(F.element_at(counts, _cell(w) + 1).alias("n"), F.xxhash64(w).alias("w")))
+    words, size = F.col("words"), F.size("words")
+    sets = scratch.keep(
+        lines.select("doc_id", "line", F.array_sort(ranked).alias("ranked"))
+        .select("doc_id", "line", F.col("ranked.w").alias("words"))
+        .select(
+            "doc_id",
+            "line",
+            F.xxhash64(words).alias("id"),
+            size.alias("size"),
+            _summary(words).alias("summary"),
+            F.array_min(words).alias("least"),
+            F.array_max(words).alias("greatest"),
+            F.slice(words, F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1).alias("prefix"),
+        )
+    )
+    about = ["size", "summary", "least", "greatest", "prefix"]
+    heads = scratch.keep(
+        sets.groupBy("id").agg(F.min(_place()).alias("place"), *[F.any_value(c).alias(c) for c in about])
     )
-    full = sets.groupBy("id").agg(F.first("words").alias("words"))
-    both = pairs.join(full.select(F.col("id").alias("x"), F.col("words").alias("xs")), "x").join(full.select(F.col("id").alias("y"), F.col("words").alias("ys")), "y")
-    common = F.size(F.array_intersect("xs", "ys"))
-    similar = both.filter(common * 100 >= (F.size("xs") + F.size("ys") - common) * PERCENT).select("x", "y")
-    links = similar.union(similar.select("y", "x")).join(firsts.select(F.col("id").alias("y"), "first"), "y")
-    best = links.groupBy(F.col("x").alias("id")).agg(F.min("first").alias("other"))
-    earliest = firsts.join(best, "id", "left").select("id", F.least("first", "other").alias("first"))
+
+    near = []
+    for key in ("least", "greatest"):
+        leaders = heads.groupBy(key).agg(F.min(F.struct("place", "size", "summary")).alias("y")).select(key, "y.*")
+        met = heads.alias("x").join(leaders.alias("y"), key).filter((F.col("y.place") < F.col("x.place")) & _may_match("x", "y"))
+        near.append(met.select("x.place", F.col("y.place").alias("other")))
+    bounds = _earliest_similar(near[0].union(near[1]), lines, scratch)
+
+    tokens = heads.join(bounds, "place", "left").select(
+        "place", F.coalesce("match", "place").alias("before"), "size", "summary", F.posexplode("prefix").alias("at", "word")
+    )
+    x, y = tokens.alias("x"), tokens.alias("y")
+    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) + F.least("x.at", "y.at")
+    enough = left * (100 + PERCENT) >= (F.col("x.size") + F.col("y.size")) * PERCENT
+    met = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("y.place") < F.col("x.before")) & _may_match("x", "y") & enough)
+    earlier = _earliest_similar(met.select("x.place", F.col("y.place").alias("other")), lines, scratch)
+
+    matches = bounds.union(earlier).groupBy("place").agg(F.min("match").alias("match"))
+    firsts = heads.join(matches, "place", "left").select("id", F.coalesce("match", "place").alias("first"))
     return (
         sets.select("doc_id", "line", "id")
-        .join(earliest, "id")
-        .filter(F.struct("doc_id", "line") > F.col("first"))
+        .join(firsts, "id")
+        .filter(_place() > F.col("first"))
         .select("doc_id", "line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"))
     )
