@@ -2,7 +2,7 @@
 
 A line's set holds its distinct words, ordered from rare to common. Two sets with a Jaccard similarity
 of 0.8 share a word among the first fifth of each, so only these prefixes are joined. Sizes, positions
-and a 64-bit summary of each set rule out most pairs; the texts of the others are compared.
+and a 128-bit summary of each set rule out most pairs; the texts of the others are compared.
 
 Large groups of similar lines would give all their pairs. Each line is therefore first compared with
 the earliest lines that have its least or its greatest word hash. If one is similar, only lines before
@@ -11,6 +11,8 @@ that one can be the earliest match, and the join looks for no others.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,38 +22,46 @@ from sightline.llm.components import Scratch
 PERCENT = 80
 #: Cells of the word-count table that orders words; its size does not depend on the corpus.
 _CELLS = 1 << 17
+#: A word in the order from rare to common is its level above this many bits of its hash.
+_HASH_BITS = 55
+_HALVES = ("low", "high")
 
 
 def _place() -> Column:
     return F.struct("doc_id", "line")
 
 
-def _cell(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(_CELLS))
-
-
 def _words(text: str) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(text), " ")), "")
 
 
-def word_order(lines: DataFrame) -> Column:
-    """An array literal with a word count for each cell of hashed words."""
+def _cell(hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(_CELLS))
+
+
+def word_levels(lines: DataFrame) -> Column:
+    """An array literal with a level for each cell of hashed words, higher for more frequent ones."""
     words = lines.select(F.explode(F.split(F.lower("text"), " ")).alias("word"))
-    counts = dict(words.groupBy(_cell(F.col("word"))).count().collect())
-    return F.split(F.lit(",".join(str(counts.get(k, 0)) for k in range(_CELLS))), ",").cast("array<bigint>")
+    counts = dict(words.groupBy(_cell(F.xxhash64("word"))).count().collect())
+    levels = (int(4 * math.log2(counts.get(k, 0) + 1)) for k in range(_CELLS))
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+
 
+def _shift(value: Column, bits: Column) -> Column:
+    return F.call_function("shiftleft", value.cast("bigint"), bits.cast("int"))
 
-def _summary(words: Column) -> Column:
+
+def _summary(hashes: Column, half: int) -> Column:
     """One bit for each of 64 classes of words: whether the set has an odd number of them."""
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(w, F.lit(64)).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+    own = F.filter(hashes, lambda h: h.bitwiseAND(F.lit(64)) == 64 * half)
+    return F.aggregate(own, F.lit(0).cast("bigint"), lambda bits, h: bits.bitwiseXOR(_shift(F.lit(1), h.bitwiseAND(F.lit(63)))))
 
 
 def _may_match(x: str, y: str) -> Column:
     """Whether sizes and summaries leave room for the similarity: every odd class that differs is a
     word that only one of the sets has."""
     a, b = F.col(f"{x}.size"), F.col(f"{y}.size")
-    apart = F.bit_count(F.col(f"{x}.summary").bitwiseXOR(F.col(f"{y}.summary")))
+    apart = sum(F.bit_count(F.col(f"{x}.{half}").bitwiseXOR(F.col(f"{y}.{half}"))) for half in _HALVES)
     return (a * 100 >= b * PERCENT) & (b * 100 >= a * PERCENT) & (apart * (100 + PERCENT) <= (a + b) * (100 - PERCENT))
 
 
@@ -79,37 +89,39 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = docs.filter("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text")
     ).filter("trim(text) != ''")
-    counts = word_order(lines)
-    ranked = F.transform(_words("text"), lambda w: F.struct(F.element_at(counts, _cell(w) + 1).alias("n"), F.xxhash64(w).alias("w")))
-    words, size = F.col("words"), F.size("words")
+    levels, hashes, words, size = word_levels(lines), F.col("hashes"), F.col("words"), F.size("words")
+    hashed = lines.select("doc_id", "line", F.transform(_words("text"), lambda w: F.xxhash64(w)).alias("hashes"))
+    ranked = F.transform(
+        hashes,
+        lambda h: _shift(F.element_at(levels, _cell(h).cast("int") + 1), F.lit(_HASH_BITS)).bitwiseOR(h.bitwiseAND(F.lit((1 << _HASH_BITS) - 1))),
+    )
+    prefix = F.slice(words, F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1)
     sets = scratch.keep(
-        lines.select("doc_id", "line", F.array_sort(ranked).alias("ranked"))
-        .select("doc_id", "line", F.col("ranked.w").alias("words"))
-        .select(
+        hashed.select("doc_id", "line", "hashes", F.sort_array(ranked).alias("words")).select(
             "doc_id",
             "line",
             F.xxhash64(words).alias("id"),
             size.alias("size"),
-            _summary(words).alias("summary"),
-            F.array_min(words).alias("least"),
-            F.array_max(words).alias("greatest"),
-            F.slice(words, F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1).alias("prefix"),
+            *[_summary(hashes, k).alias(half) for k, half in enumerate(_HALVES)],
+            F.array_min(hashes).alias("least"),
+            F.array_max(hashes).alias("greatest"),
+            F.transform(prefix, lambda w: F.pmod(w, F.lit((1 << 31) - 1)).cast("int")).alias("prefix"),
         )
     )
-    about = ["size", "summary", "least", "greatest", "prefix"]
+    about = ["size", *_HALVES, "least", "greatest", "prefix"]
     heads = scratch.keep(
         sets.groupBy("id").agg(F.min(_place()).alias("place"), *[F.any_value(c).alias(c) for c in about])
     )
 
     near = []
     for key in ("least", "greatest"):
-        leaders = heads.groupBy(key).agg(F.min(F.struct("place", "size", "summary")).alias("y")).select(key, "y.*")
+        leaders = heads.groupBy(key).agg(F.min(F.struct("place", "size", *_HALVES)).alias("y")).select(key, "y.*")
         met = heads.alias("x").join(leaders.alias("y"), key).filter((F.col("y.place") < F.col("x.place")) & _may_match("x", "y"))
         near.append(met.select("x.place", F.col("y.place").alias("other")))
     bounds = _earliest_similar(near[0].union(near[1]), lines, scratch)
 
     tokens = heads.join(bounds, "place", "left").select(
-        "place", F.coalesce("match", "place").alias("before"), "size", "summary", F.posexplode("prefix").alias("at", "word")
+        "place", F.coalesce("match", "place").alias("before"), "size", *_HALVES, F.posexplode("prefix").alias("at", "word")
     )
     x, y = tokens.alias("x"), tokens.alias("y")
     left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) + F.least("x.at", "y.at")
