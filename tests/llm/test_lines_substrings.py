@@ -25,9 +25,11 @@ def test_removed_bytes_equal_brute_force(spark):
         seen.update(strings)
         runs = sum(b - 1 not in hit for b in hit)
         want[doc_id] = len(raw), len(hit), runs, bytes(c for k, c in enumerate(raw) if k not in hit)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs).collect()}
-    assert got.pop(None) == (len(texts[0].encode()), 0, 0, texts[0].encode())
-    assert got == want
+    for frequent_places in (10_000, 5):
+        found = remove_repeats(docs, frequent_places).collect()
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found}
+        assert got.pop(None) == (len(texts[0].encode()), 0, 0, texts[0].encode())
+        assert got == want
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
