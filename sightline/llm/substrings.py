@@ -8,7 +8,7 @@ those anchors are shuffled. They meet in one partition, and passes over eight by
 first on, split them into groups. A group with a single document leaves at once. After ``LENGTH`` bytes
 the groups that remain are exactly the strings that several documents share.
 
-Equal surroundings are combined before each shuffle. An anchor that is still frequent is dealt out
+Copies of whole texts are set aside, and equal surroundings are combined before the shuffle. An anchor that is still frequent is dealt out
 string by string, so no group grows with the number of documents that share a passage.
 """
 
@@ -36,8 +36,9 @@ _DIGITS = (*range(0, LENGTH - 8, 8), LENGTH - 8)
 _SORTED_ANCHORS = 20_000
 _BASE = 0x5851F42D4C957F2D
 _BYTE_VALUES = mix64(np.arange(1, 257, dtype=np.uint64))
-_NEAR = "key bigint, doc_id bigint, version bigint, before int, near binary, places binary"
-_SPANS = "doc_id bigint, version bigint, spans binary"
+_NEAR = "key bigint, doc_id bigint, version int, before int, near binary, places binary"
+_NEAR_NAMES = ["key", "doc_id", "version", "before", "near", "places"]
+_SPANS = "doc_id bigint, version int, spans binary"
 
 
 def _run_hashes(data: np.ndarray) -> np.ndarray:
@@ -52,45 +53,52 @@ def _run_hashes(data: np.ndarray) -> np.ndarray:
     return h[:total] * np.uint64(pow(_BASE, _RUN - size, 1 << 64)) + rest[size : size + total]
 
 
-def _sliding(pick, x: np.ndarray, size: int) -> np.ndarray:
-    """``pick`` (minimum or maximum) over each ``size`` neighbours."""
+def _sliding_least(x: np.ndarray, size: int) -> np.ndarray:
+    """The minimum of each ``size`` neighbours."""
     total, own = len(x) - size + 1, 1
     while own * 2 <= size:
-        x = pick(x[:-own], x[own:])
+        x = np.minimum(x[:-own], x[own:])
         own *= 2
-    return pick(x[:total], x[size - own : size - own + total])
-
-
-def anchors(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Anchor positions in texts that end at ``ends``; each string within a text has one."""
-    order = (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    least = _sliding(np.minimum, order, _BEFORE + 1)
-    cut = np.unique(ends[ends < len(hashes) + _RUN - 1])
-    across = ranges(np.maximum(cut - LENGTH + 1, 0), np.minimum(cut, LENGTH - 1))
-    least[across[across < len(least)]] = 0
-    edge = np.zeros(_BEFORE, np.uint32)
-    return np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), _BEFORE + 1) == order)
+    return np.minimum(x[:total], x[size - own : size - own + total])
 
 
 class Anchors(NamedTuple):
-    """Anchors of a slice of texts: row, position and key; ``hashes`` start at position ``origin``."""
+    """Anchors of a slice of texts: row, position, key, and the span of the strings that each stands for.
+
+    ``hashes`` start at position ``origin``.
+    """
 
     row: np.ndarray
     at: np.ndarray
     key: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
     hashes: np.ndarray
     origin: int
 
 
 def _anchors_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[Anchors]:
+    """Each string of ``LENGTH`` bytes within a text belongs to one anchor, its first smallest run."""
     for lo, hi in slices(offsets, 1 << 20):
         origin = int(offsets[lo])
         own = data[origin : offsets[hi]]
-        if len(own) >= LENGTH:
-            hashes = _run_hashes(own)
-            at = anchors(hashes, offsets[lo + 1 : hi + 1] - origin)
+        if len(own) < LENGTH:
+            continue
+        hashes = _run_hashes(own)
+        order = hashes * np.uint64(0x9E3779B97F4A7C15) & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
+        at = (_sliding_least(order, _BEFORE + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        whole = np.ones(len(at), np.bool_)
+        cut = np.unique(offsets[lo + 1 : hi] - origin)
+        across = ranges(np.maximum(cut - LENGTH + 1, 0), np.minimum(cut, LENGTH - 1))
+        whole[across[across < len(at)]] = False
+        start = np.flatnonzero(whole)
+        if len(start):
+            at = at[start]
+            new = np.flatnonzero(_changes(at))
+            at, last = at[new], start[np.r_[new[1:], len(start)] - 1] + LENGTH
             row = np.searchsorted(offsets, at + origin, side="right") - 1
-            yield Anchors(row, at + origin, mix64(hashes[at]).view(np.int64), hashes, origin)
+            key = (mix64(hashes[at]) >> np.uint64(16)).astype(np.int64)
+            yield Anchors(row, at + origin, key, start[new] + origin, last + origin, hashes, origin)
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -176,9 +184,16 @@ def _spans_by_text(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tupl
     return text[first], _binaries(np.column_stack([start, end]).astype(np.int64), np.diff(np.r_[first, len(text)]) * 16)
 
 
-def _version(text: bytes) -> int:
+def _version(digest: bytes) -> int:
     """Tells apart the texts of rows that share an id."""
-    return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
+    return int.from_bytes(digest[:4], "little", signed=True)
+
+
+def _resolved(text: np.ndarray, spans: pa.Array, ids: np.ndarray, versions: np.ndarray) -> pa.RecordBatch:
+    """Rows for spans known to be repeats, spread over all partitions."""
+    version, none = pa.array(versions[text]), pa.nulls(len(text), pa.binary())
+    columns = [version.cast(pa.int64()), pa.array(ids[text]), version, pa.array(np.zeros(len(text), np.int32)), none, spans]
+    return pa.RecordBatch.from_arrays(columns, names=_NEAR_NAMES)
 
 
 def _flat(column: pa.Array) -> np.ndarray:
@@ -186,8 +201,10 @@ def _flat(column: pa.Array) -> np.ndarray:
 
 
 def _finder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text, keys, frequent) to the surroundings of the anchors with these keys.
+    """(doc_id, text, keys, frequent, copied) to the surroundings of the anchors with these keys.
 
+    ``keys`` are the low halves of keys: a wrong hit costs a row and changes nothing. Texts with a digest
+    in ``copied`` are repeats as a whole.
     Of equal surroundings, those of the smallest document go on. The others are repeats, and leave as
     spans: rows without ``near`` whose ``places`` hold starts and ends.
     """
@@ -195,14 +212,18 @@ def _finder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = batch.filter(batch.column(0).is_valid())
         data, offsets = text_bytes(batch.column(1))
         ids = batch.column(0).to_numpy()
-        versions = np.array([_version(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], np.int64)
+        digests = [hashlib.sha256(data[a:b]).digest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        versions = np.array([_version(d) for d in digests], np.int32)
+        copy = np.array([d in (c or ()) for d, c in zip(digests, batch.column(4).to_pylist(), strict=True)], np.bool_)
+        if copy.any():
+            yield _resolved(*_spans_by_text(np.flatnonzero(copy), np.zeros(copy.sum(), np.int64), np.diff(offsets)[copy]), ids, versions)
         keys, frequent = _flat(batch.column(2)), _flat(batch.column(3))
         found = []
         for a in _anchors_of(data, offsets):
             often = np.isin(a.key, frequent)
-            some = np.flatnonzero(often | np.isin(a.key, keys))
-            row, at, key, often = a.row[some], a.at[some], a.key[some], often[some]
-            first, last = np.maximum(at - _BEFORE, offsets[row]), np.minimum(at + LENGTH, offsets[row + 1])
+            some = np.flatnonzero((often | np.isin(a.key.astype(np.int32), keys)) & ~copy[a.row])
+            row, at, key, first, last = (c[some] for c in a[:5])
+            often = often[some]
             strings = np.where(often, last - first - LENGTH + 1, 1)
             one = np.repeat(np.arange(len(at)), strings)
             first = ranges(first, strings)
@@ -228,27 +249,25 @@ def _finder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc = ids[row]
         later = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
         if later.any():
-            text, spans = _spans_by_text(row[later], first[later] - offsets[row[later]], last[later] - offsets[row[later]])
-            none = pa.nulls(len(text), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(versions[text]), pa.array(ids[text]), pa.array(versions[text]), pa.array(np.zeros(len(text), np.int32)), none, spans],
-                names=["key", "doc_id", "version", "before", "near", "places"],
-            )
+            base = offsets[row[later]]
+            yield _resolved(*_spans_by_text(row[later], first[later] - base, last[later] - base), ids, versions)
         stays = np.flatnonzero(~later)
         lead = np.flatnonzero((new | _changes(versions[row]))[stays])
         places = (at - offsets[row])[stays]
+        sizes = np.diff(np.r_[lead, len(stays)]) * 8
         one = stays[lead]
-        yield pa.RecordBatch.from_arrays(
+        rows = pa.RecordBatch.from_arrays(
             [
                 pa.array(key[one]),
                 pa.array(doc[one]),
                 pa.array(versions[row[one]]),
                 pa.array(before[one].astype(np.int32)),
                 _binaries(data[ranges(first[one], size[one])], size[one]),
-                _binaries(places.astype(np.int64), np.diff(np.r_[lead, len(stays)]) * 8),
+                _binaries(places.astype(np.int64), sizes),
             ],
-            names=["key", "doc_id", "version", "before", "near", "places"],
+            names=_NEAR_NAMES,
         )
+        yield rows.take(pa.array(np.argsort(row[one], kind="stable")))  # shuffled rows compress better in this order
 
 
 def _repeats(doc: np.ndarray, key: np.ndarray, before: np.ndarray, near: pa.Array):
@@ -324,7 +343,7 @@ def _cutter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc_id, text, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             raw = (text or "").encode()
-            version = _version(raw) if found else 0
+            version = _version(hashlib.sha256(raw).digest()) if found else 0
             own = np.frombuffer(b"".join(f["spans"] for f in found or () if f["version"] == version), np.int64)
             _, start, end = _merged(np.zeros(len(own) // 2, np.int64), own[::2], own[1::2])
             edges = [0, *np.column_stack([start, end]).ravel().tolist(), len(raw)]
@@ -350,12 +369,17 @@ def remove_repeats(docs: DataFrame, frequent_places: int = FREQUENT) -> DataFram
 
     frequent = shared.filter("doc_id IS NULL").select("key", F.lit(True).alias("often"))
     own = shared.filter("doc_id IS NOT NULL").join(frequent, "key", "left")
+    low = F.call_function("shiftright", F.call_function("shiftleft", "key", F.lit(32)), F.lit(32)).cast("int")
     keys = own.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("often").isNull(), F.col("key"))).alias("keys"),
+        F.collect_list(F.when(F.col("often").isNull(), low)).alias("keys"),
         F.collect_list(F.when(F.col("often"), F.col("key"))).alias("frequent"),
     )
-    # Both joins keep all texts and are on doc_id alone, so that Spark shuffles the texts once.
-    near = rows.join(keys, "doc_id", "left").select("doc_id", "text", "keys", "frequent")
+    texts = rows.filter(f"doc_id IS NOT NULL AND octet_length(text) >= {LENGTH}").select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    owners = texts.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last")
+    copies = texts.join(owners, "digest").filter("doc_id > owner").groupBy("doc_id").agg(F.collect_set("digest").alias("copied"))
+    # These joins keep all texts and are on doc_id alone, so that Spark shuffles the texts once.
+    marked = rows.join(keys, "doc_id", "left").join(copies, "doc_id", "left")
+    near = marked.select("doc_id", "text", "keys", "frequent", "copied")
     found = near.mapInArrow(_finder, _NEAR).repartition("key").sortWithinPartitions("key").mapInArrow(_sorter, _SPANS)
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("version", "spans")).alias("found"))
     return rows.join(spans, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
