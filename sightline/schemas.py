@@ -53,6 +53,17 @@ MESSAGES = T.StructType(
     ]
 )
 
+# Columns of the tables that streams land; declared, since a table without rows has no file to tell them.
+LANDED_TYPES = {f.name: f.dataType for f in [*MESSAGES.fields, *DETECTIONS.fields, *LOCATIONS.fields]} | {
+    "event_time": T.TimestampType(),
+    "reason": T.StringType(),
+    "is_valid": T.BooleanType(),
+    "is_duplicate": T.BooleanType(),
+    "ingest_date": T.DateType(),
+    "window_start": T.TimestampType(),
+    "n": T.LongType(),
+}
+
 DETECTION_COLUMNS = [f.name for f in DETECTIONS.fields]
 
 # Survivor order among copies of one detection: earliest event time first, then the other columns.

@@ -11,7 +11,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sightline import schemas
 from sightline.sources import files
 
 BATCH_ID = "batch_id"
@@ -53,8 +55,9 @@ def batch_lander(
 
 
 def read_landed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """A landed table without its batch column, columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
+    """A landed table without its batch column, columns in the given order; it may have no rows."""
+    schema = T.StructType([T.StructField(c, schemas.LANDED_TYPES[c]) for c in columns])
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def start(

@@ -17,19 +17,10 @@ def _flags(df):
     )
 
 
-def test_flags_one_copy_per_detection(spark):
-    rows = [
-        (1, 101, 1001, "car", 1234567890),
-        (1, 101, 1001, "car", 1234567891),
-        (1, 102, 1002, "bike", 1234567892),
-    ]
+def test_flags_the_earliest_of_copies_that_disagree(spark):
+    rows = [(8, 3, 70, "van", 40), (8, 3, 70, "bus", 35), (9, 4, 70, "van", 52), (9, 4, 71, "van", 35)]
     out = dedup.flag_duplicates(detections(spark, rows), ["detection_oid"], ORDER)
-    assert out.count() == 3
-    assert _flags(out) == [
-        (1001, 1234567890, "car", True),
-        (1001, 1234567891, "car", False),
-        (1002, 1234567892, "bike", True),
-    ]
+    assert _flags(out) == [(70, 35, "bus", True), (70, 40, "van", False), (70, 52, "van", False), (71, 35, "van", True)]
 
 
 def test_empty_input_flags_nothing(spark):

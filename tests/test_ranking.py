@@ -15,17 +15,12 @@ def _top(df, top_x=2, dedup=("detection_oid",)):
     return sorted((r.geographical_location_oid or -1, r.item_rank, r.item_name) for r in out.collect())
 
 
-def test_top_two_per_location(spark):
-    rows = [
-        (1, 101, 1001, "car", 1234567890),
-        (1, 102, 1002, "car", 1234567891),
-        (1, 103, 1003, "bike", 1234567892),
-        (1, 104, 1004, "car", 1234567893),
-        (2, 201, 1005, "person", 1234567894),
-        (2, 202, 1006, "person", 1234567895),
-        (2, 203, 1007, "dog", 1234567896),
-    ]
-    assert _top(detections(spark, rows)) == [(1, 1, "car"), (1, 2, "bike"), (2, 1, "person"), (2, 2, "dog")]
+def test_only_the_most_frequent_items_of_each_location_stay(spark):
+    seen = {50: {"tram": 5, "van": 4, "cyclist": 2, "fox": 1}, 60: {"fox": 3}}
+    items = [(location, item) for location, counts in seen.items() for item, n in counts.items() for _ in range(n)]
+    rows = [(location, 9, k, item, 500 - k) for k, (location, item) in enumerate(items)]
+    rows += [(50, 9, 11, "fox", 900 + k) for k in range(6)]  # later copies of one detection of a fox
+    assert _top(detections(spark, rows)) == [(50, 1, "tram"), (50, 2, "van"), (60, 1, "fox")]
 
 
 def test_ties_break_on_item_and_ranks_are_not_shared(spark):

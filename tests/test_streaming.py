@@ -154,3 +154,13 @@ def test_lookup_snapshot_reloads_on_request(spark):
     names.request_reload()
     assert names.attach(batch).first().geographical_location == "New"
     assert len(calls) == 2
+
+
+def test_dead_letters_of_clean_messages_are_an_empty_table(spark, scratch):
+    source = os.path.join(scratch, "bus")
+    _write_batch(source, 0, SEQUENCE[0])
+    paths = jobs.StreamPaths(os.path.join(scratch, "out"))
+    jobs.await_all(jobs.start_dead_letter_only(spark, source, paths, trigger=None))
+    rejected = sinks.read_landed(spark, paths.dead_letter, jobs.DEAD_LETTER_COLUMNS)
+    assert rejected.columns == jobs.DEAD_LETTER_COLUMNS
+    assert rejected.collect() == []
