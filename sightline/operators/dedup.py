@@ -153,22 +153,6 @@ def conflicting_duplicates(
     )
 
 
-def duplicate_share(
-    flagged: DataFrame, group: Sequence[Column | str], flag: str = "is_unique", limit: float = 0.05
-) -> DataFrame:
-    """Per group: ``rows``, ``duplicate_rows`` (rows not flagged unique), ``duplicate_rate`` and
-    ``over_limit`` (rate above ``limit``)."""
-    return (
-        flagged.groupBy(*group)
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(~F.col(flag)).alias("duplicate_rows"),
-        )
-        .withColumn("duplicate_rate", F.col("duplicate_rows") / F.col("rows"))
-        .withColumn("over_limit", F.col("duplicate_rate") > F.lit(limit))
-    )
-
-
 def duplicates_by_group(
     df: DataFrame,
     keys: Sequence[str],

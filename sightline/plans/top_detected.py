@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sightline import schemas
 from sightline.functions.timecols import utc_date_of_epoch
@@ -168,11 +167,3 @@ def run_top_detected_by_geo(
     else:
         result = top_detected_by_geo(detections, locations, top_x)
     return publish(spark, result, output_path, output_format, mode)
-
-
-def output_nulls(df: DataFrame) -> F.Column:
-    """True for a row holding a NULL in any column."""
-    cond = F.lit(False)
-    for c in df.columns:
-        cond = cond | F.col(c).isNull()
-    return cond

@@ -50,11 +50,3 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the direct subfolders of ``path`` (for example ``event_date=2026-03-01``)."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
