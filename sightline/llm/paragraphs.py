@@ -1,8 +1,9 @@
-"""Near-duplicate paragraphs by MinHash banding, verified by their exact Jaccard similarity.
+"""Near-duplicate paragraphs: candidates by MinHash banding, links by their exact Jaccard similarity.
 
-A paragraph is a line. Its distinct word shingles give a MinHash signature, cut into bands. Paragraphs
-that agree in a band are candidates; each is compared with the first paragraph there, and what is
-similar enough joins its group. Of each group, the paragraph of the smallest document stays.
+A paragraph is a line. Paragraphs with the same word shingles are copies and count as one set. A set's
+MinHash signature is cut into bands, and sets that agree in a band belong to one block. Within a block,
+every set is joined to all that are similar enough, so dissimilar neighbours hide no pair. Of each
+group, the paragraph of the smallest document stays.
 """
 
 from __future__ import annotations
@@ -11,19 +12,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.components import Scratch, connected_components
-from sightline.llm.textarrays import mix64, shingle_sets
+from sightline.llm.ngram_join import linked_components
+from sightline.llm.textarrays import mix64, ranges, shingle_sets
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Chance at least with which two paragraphs of just that similarity share a band.
 RECALL = 0.99
 _BAND_ROWS = 5
-_PLACE = "struct<doc_id: bigint, line: int>"
+#: Shingles hashed at once (about), so that they stay in the processor's cache.
+_STEP = 1 << 15
 
 
 def band_count(similarity: float, rows: int = _BAND_ROWS, recall: float = RECALL) -> int:
@@ -31,70 +33,90 @@ def band_count(similarity: float, rows: int = _BAND_ROWS, recall: float = RECALL
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 
 
-_PAIR = "key bigint, doc_id bigint, line int, first_doc_id bigint, first_line int"
+#: A set's first place, another place of it, a set with a band's key, and two sets that share a band.
+_FIRST, _COPY, _MEET, _LINK = range(4)
+_EVENTS = "key bigint, kind tinyint, id bigint, other bigint, line int"
 
 
-def _meet(key: np.ndarray, doc: np.ndarray, line: np.ndarray) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The first place of each key, and every other place with its key's first one."""
-    order = np.lexsort((line, doc, key))
-    key, doc, line = key[order], doc[order], line[order]
-    new = np.r_[True, key[1:] != key[:-1]][: len(key)]
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+def _events(kind: int, key: np.ndarray, ids: np.ndarray, other=None, line=None) -> pa.RecordBatch:
+    other = np.zeros(len(key), np.int64) if other is None else other
+    line = np.zeros(len(key), np.int32) if line is None else line
+    columns = [key.view(np.int64), np.full(len(key), kind, np.int8), ids.view(np.int64), other.view(np.int64), line]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "kind", "id", "other", "line"])
 
-    def rows(some: np.ndarray, found: bool) -> pa.RecordBatch:
-        others = [doc[first[some]], line[first[some]]]
-        columns = [key[some], doc[some], line[some], *others]
-        arrays = [pa.array(c, mask=None if found or k < 3 else np.ones(some.sum(), np.bool_)) for k, c in enumerate(columns)]
-        return pa.RecordBatch.from_arrays(arrays, names=["key", "doc_id", "line", "first_doc_id", "first_line"])
 
-    return rows(new, False), rows(~new, True)
+def _heads(keys: np.ndarray) -> np.ndarray:
+    """Where a run of equal keys begins."""
+    return np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
 
 
-def _bander(bands: int):
-    """(doc_id, line, text) to the first place of each band, and pairs of places that share one."""
+def _stars(keys: np.ndarray, sets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The least set of each key, and links of the key's other sets to it."""
+    order = np.lexsort((sets, keys))
+    keys, sets = keys[order], sets[order]
+    new = _heads(keys)
+    least = sets[new][np.cumsum(new) - 1]
+    apart = sets != least
+    yield _events(_MEET, keys[new], sets[new])
+    found = np.unique(np.stack([sets[apart], least[apart]], axis=1), axis=0)
+    yield _events(_LINK, mix64(found[:, 0]), found[:, 0].copy(), found[:, 1].copy())
 
-    def band(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _band_keys(values: np.ndarray, offsets: np.ndarray, bands: int) -> np.ndarray:
+    """The key of each band (rows) for each set (columns); no set is empty."""
+    odd = mix64(2 * np.arange(bands * _BAND_ROWS, dtype=np.uint64) + np.uint64(1)) | np.uint64(1)
+    keys = np.repeat(np.arange(bands, dtype=np.uint64)[:, None], len(offsets) - 1, axis=1)
+    lo = 0
+    while lo < len(offsets) - 1:
+        hi = max(int(np.searchsorted(offsets, offsets[lo] + _STEP, side="right")) - 1, lo + 1)
+        some, starts = values[offsets[lo] : offsets[hi]], offsets[lo:hi] - offsets[lo]
+        mixed = np.empty_like(some)
+        for row, factor in enumerate(odd):
+            np.multiply(some, factor, out=mixed)
+            band = keys[row // _BAND_ROWS, lo:hi]
+            band[:] = mix64(band + np.minimum.reduceat(mixed, starts))
+        lo = hi
+    return keys
+
+
+def _signer(bands: int):
+    """(doc_id, line, text) to the places of each set, and to the sets and links of each band."""
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, offsets = shingle_sets(batch.column(2), SHINGLE_WORDS)
             filled = np.flatnonzero(np.diff(offsets))
             if not len(filled):
                 continue
+            sizes = np.diff(offsets)[filled]
+            sets = mix64(np.add.reduceat(mix64(values), offsets[filled]) + sizes.astype(np.uint64))
             doc, line = (batch.column(k).to_numpy()[filled] for k in (0, 1))
-            for k in range(bands):
-                key = np.full(len(filled), k, np.uint64)
-                for row in range(k * _BAND_ROWS, (k + 1) * _BAND_ROWS):
-                    odd = mix64(np.array([2 * row + 1], np.uint64))[0] | np.uint64(1)
-                    mixed = values * odd
-                    key = mix64(key + np.minimum.reduceat(mixed ^ (mixed >> np.uint64(29)), offsets[filled]))
-                yield from _meet(key.view(np.int64), doc, line)
+            yield _events(_COPY, sets, doc, sizes, line)
+            sets, once = np.unique(sets, return_index=True)
+            values = values[ranges(offsets[filled[once]], sizes[once])]
+            keys = _band_keys(values, np.r_[0, np.cumsum(sizes[once])], bands)
+            yield from _stars(keys.ravel(), np.tile(sets, bands))
 
-    return band
+    return sign
 
 
-def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of the places that reached this partition with one key; pairs found before pass."""
-    kept = []
+def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of the sets that reached this partition with one key, and each set's first place."""
+    kept = {_COPY: [], _MEET: []}
     for batch in batches:
-        found = batch.column(3).is_valid()
-        yield batch.filter(found)
-        alone = batch.filter(pc.invert(found))
-        kept.append([alone.column(k).to_numpy() for k in range(3)])
-    if kept:
-        yield _meet(*(np.concatenate(c) for c in zip(*kept, strict=True)))[1]
-
-
-def _comparer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(place, first, text, first's text) to the pairs that are similar enough."""
-    for batch in batches:
-        (a, a_ends), (b, b_ends) = (shingle_sets(batch.column(k), SHINGLE_WORDS) for k in (2, 3))
-        row = [np.repeat(np.arange(batch.num_rows), np.diff(ends)) for ends in (a_ends, b_ends)]
-        both = np.sort(np.concatenate([mix64(x + mix64(r.astype(np.uint64))) for x, r in zip((a, b), row, strict=True)]))
-        shared = both[1:][both[1:] == both[:-1]]
-        mine = mix64(a + mix64(row[0].astype(np.uint64)))
-        common = np.bincount(row[0][np.isin(mine, shared)], minlength=batch.num_rows)
-        union = np.diff(a_ends) + np.diff(b_ends) - common
-        similar = pa.array((common >= SIMILARITY * union) & (union > 0))
-        yield pa.RecordBatch.from_arrays([c.filter(similar) for c in batch.columns[:2]], names=["place", "first"])
+        kind = batch.column(1).to_numpy()
+        yield batch.filter(pa.array(kind == _LINK))
+        for k, parts in kept.items():
+            parts.append([batch.column(c).to_numpy()[kind == k] for c in (0, 2, 3, 4)])
+    if not kept[_MEET]:
+        return
+    keys, sets = (np.concatenate([p[c] for p in kept[_MEET]]).view(np.uint64) for c in (0, 1))
+    yield list(_stars(keys, sets))[1]
+    sets, doc, size, line = (np.concatenate(c) for c in zip(*kept[_COPY], strict=True))
+    order = np.lexsort((line, doc, sets))
+    first = _heads(sets[order])
+    for kind, some in ((_FIRST, order[first]), (_COPY, order[~first])):
+        yield _events(kind, sets[some], doc[some], size[some], line[some])
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
@@ -107,15 +129,25 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     lines = docs.filter("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
-    places = lines.mapInArrow(_bander(band_count(SIMILARITY)), _PAIR).repartition("key").mapInArrow(_pairs, _PAIR)
-    place, first = F.struct("doc_id", "line"), F.struct(F.col("first_doc_id").alias("doc_id"), F.col("first_line").alias("line"))
-    pairs = scratch.keep(places.select(place.alias("place"), first.alias("first")).distinct())
-    used = pairs.select(F.explode(F.array("place", "first")).alias("place")).distinct()
-    texts = scratch.keep(used.join(lines.select(place.alias("place"), "text"), "place"))
-    others = texts.select(F.col("place").alias("first"), F.col("text").alias("other"))
-    sides = pairs.join(texts, "place").join(others, "first").select("place", "first", "text", "other")
-    groups = connected_components(sides.mapInArrow(_comparer, f"place {_PLACE}, first {_PLACE}"), scratch)
-    scratch.drop(texts, pairs)
-    return groups.filter("node != component").select(
-        "node.doc_id", "node.line", F.col("component.doc_id").alias("kept_doc_id"), F.col("component.line").alias("kept_line")
+    signed = lines.mapInArrow(_signer(band_count(SIMILARITY)), _EVENTS)
+    events = scratch.keep(signed.repartition("key").mapInArrow(_meet, _EVENTS))
+    blocks = connected_components(events.filter(F.col("kind") == _LINK).select("id", "other"), scratch)
+    firsts = events.filter(F.col("kind") == _FIRST).select(
+        F.col("key").alias("node"), F.struct(F.col("id").alias("doc_id"), "line").alias("place"), F.col("other").alias("n")
+    )
+    placed = blocks.withColumnRenamed("component", "block").join(firsts, "node")
+    totals = placed.groupBy("block").agg(F.sum("n").alias("total"))
+    wanted = placed.join(totals, "block").select("place.*", "node", "n", "block", "total")
+    members = lines.join(wanted, ["doc_id", "line"]).select(F.col("node").alias("doc_id"), "text", "n", "block", "total")
+    parts = linked_components(members, scratch, SHINGLE_WORDS, round(100 * SIMILARITY))
+    grouped = parts.join(firsts, "node")
+    heads = grouped.groupBy("component").agg(F.min("place").alias("kept"))
+    moved = scratch.keep(grouped.join(heads, "component").select("node", "place", "kept"))
+    copies = events.filter(F.col("kind") == _COPY).select(
+        F.col("key").alias("node"), F.struct(F.col("id").alias("doc_id"), "line").alias("place")
+    )
+    again = copies.join(firsts.select("node", F.col("place").alias("first")), "node").join(moved.select("node", "kept"), "node", "left")
+    found = moved.filter("place != kept").select("place", "kept").union(again.select("place", F.coalesce("kept", "first")))
+    return found.select(
+        "place.doc_id", "place.line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")
     )

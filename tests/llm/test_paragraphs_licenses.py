@@ -28,6 +28,18 @@ def test_near_copies_of_paragraphs_are_found(spark):
     assert 1 - (1 - 0.8**5) ** band_count(0.8) >= 0.99
 
 
+def test_near_copies_behind_unlike_boilerplate_are_found(spark):
+    def text(name, shared=""):
+        words = [f"c{k}" for k in range(170)] + [f"{shared or name}s{k}" for k in range(10)]
+        return " ".join([*words, *(f"{name}w{k}" for k in range(20))])
+
+    boilerplate = [(k, text(f"b{k}")) for k in range(300)]
+    pairs = [(1000 + 2 * k + j, text(f"p{k}{'ab'[j]}", f"p{k}")) for k in range(20) for j in (0, 1)]
+    docs = spark.createDataFrame([*boilerplate, *pairs], "doc_id long, text string").repartition(2)
+    got = sorted(map(tuple, repeated_paragraphs(docs).collect()))
+    assert got == [(1001 + 2 * k, 0, 1000 + 2 * k, 0) for k in range(20)]
+
+
 def test_whole_licenses_are_recognised_in_other_spellings(spark):
     texts = dict(KNOWN_LICENSES)
     docs = spark.createDataFrame(
