@@ -84,7 +84,7 @@ def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def whole_text_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the digest of its canonical text and the licence that this text is."""
-    known = spark.createDataFrame(licenses.KNOWN_LICENSES, "license_id string, text string")
+    known = spark.createDataFrame(licenses.known_licenses(), "license_id string, text string")
     return licenses.match_licenses(_table(spark, tables_dir, "documents"), known)
 
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyspark
+
 import corpus_pipeline
-from sightline.llm.licenses import KNOWN_LICENSES, match_licenses
+from sightline.llm import licenses
+from sightline.llm.licenses import KNOWN_LICENSES, known_licenses, match_licenses
 from sightline.llm.paragraphs import band_count, repeated_paragraphs
 
 
@@ -56,6 +59,37 @@ def test_whole_licenses_are_recognised_in_other_spellings(spark):
     assert got == {1: "MIT", 2: "ISC", 3: None, 4: None, 5: None, 6: None, 7: "GPL-3.0-only"}
 
 
+def test_published_license_files_are_recognised(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    files = {}
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            files[name.removesuffix(".txt")] = file.read()
+    assert len(files) == 7
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "LICENSES.txt"), encoding="utf-8") as file:
+        mit = file.read().split("byte_bpe_*:")[1].split("word_bpe_49k.json:")[0]
+    bsd = []
+    for name in ("LICENSE-py4j.txt", "LICENSE-join.txt"):
+        with open(os.path.join(os.path.dirname(pyspark.__file__), "licenses", name), encoding="utf-8") as file:
+            bsd.append(("BSD-3-Clause", file.read()))
+    apache = files["Apache-2.0"]
+    cases = [
+        *files.items(),
+        ("MIT", mit),
+        *bsd,
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Some Body")),
+        ("Apache-2.0", apache[: apache.index("APPENDIX")]),
+        ("Apache-2.0", apache[apache.index("Licensed under the Apache") :]),
+        ("GPL-3.0-only", files["GPL-3.0-only"].replace("https:", "http:")),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        (None, apache + "And more."),
+    ]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(cases)], "doc_id long, text string")
+    known = spark.createDataFrame(known_licenses(), "license_id string, text string")
+    got = {r.doc_id: r.license_id for r in match_licenses(docs, known).collect()}
+    assert [got[k] for k in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_pipeline_stages_fit_together(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     out = corpus_pipeline.run(spark, tables)
