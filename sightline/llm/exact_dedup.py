@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Copies of one text are first combined within this many bins, so no task meets them one by one.
@@ -157,7 +157,11 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def remove_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the row of the largest id for each distinct text; all columns unchanged."""
-    live = live_digests(docs)
-    stays = (text_digest(docs["text"]) == live["digest"]) & docs["doc_id"].eqNullSafe(live["keep_id"])
-    return docs.join(live, stays, "left_semi")
+    """``docs`` with one row, of the largest id, for each distinct text; all columns unchanged.
+
+    Of rows that repeat both text and id, a hash of the whole row decides, so reruns keep the same one.
+    """
+    rows = docs.select(F.struct("*").alias("row"), text_digest(F.col("text")).alias("digest"))
+    stays = rows.join(live_digests(docs), "digest").filter(F.col("row.doc_id").eqNullSafe(F.col("keep_id")))
+    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.xxhash64("row")))
+    return stays.withColumn("place", place).filter("place = 1").select("row.*")

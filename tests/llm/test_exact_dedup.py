@@ -49,3 +49,11 @@ def test_the_largest_id_of_each_text_stays(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert mark_copies(docs).count() == 0 and remove_copies(docs).count() == 0
+
+
+def test_one_row_stays_of_rows_with_the_same_text_and_id(spark):
+    rows = [(1, "a", "x"), (2, "a", "x"), (2, "a", "x"), (2, "a", "y"), (3, "b", "x"), (None, "c", "x"), (None, "c", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = remove_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("a", 2), ("b", 3), ("c", None)]
