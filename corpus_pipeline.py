@@ -39,9 +39,10 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids."""
+    """Replace each text by its token ids and the SHA-256 of the bytes that these decode to."""
     ranks = byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return byte_bpe.encode_documents(docs, ranks).select("row.*", "tokens")
+    both = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    return both.select("row.*", "tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

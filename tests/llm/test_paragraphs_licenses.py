@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pyspark
@@ -90,9 +91,16 @@ def test_published_license_files_are_recognised(spark):
     assert [got[k] for k in range(len(cases))] == [name for name, _ in cases]
 
 
+def test_tokens_decode_to_the_text_they_replace(spark):
+    texts = ["one  two\n", "Grüße, 世界 🙂", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert got == {k: hashlib.sha256(text.encode()).hexdigest() for k, text in enumerate(texts)}
+
+
 def test_pipeline_stages_fit_together(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     out = corpus_pipeline.run(spark, tables)
-    assert out.columns == ["doc_id", "lang", "source", "n_chars", "tokens"]
+    assert out.columns == ["doc_id", "lang", "source", "n_chars", "tokens", "decoded_sha256"]
     n = out.count()
     assert 0.5 * spark.read.parquet(f"{tables}/documents.parquet").count() < n == out.select("doc_id").distinct().count()
