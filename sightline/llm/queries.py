@@ -11,6 +11,7 @@ from sightline.llm import (
     byte_bpe,
     decontaminate,
     exact_dedup,
+    hard_negatives,
     language_id,
     licenses,
     lines,
@@ -96,3 +97,13 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, what stays of its bytes without 50-byte strings of documents with smaller ids."""
     return substrings.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def training_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each hundredth vector and its nearest rows of the same label, the best rows of other labels
+    that score 80% to 100% as high. Every seventh label is moved on by one first, as noise."""
+    rows = _table(spark, tables_dir, "embeddings")
+    finite = lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(256 * x.cast("double")))
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = rows.select("vec_id", noisy.alias("label"), F.transform("embedding", finite).alias("vector"))
+    return hard_negatives.mine_hard_negatives(whole, F.col("vec_id") % 100 == 0, id="vec_id")
