@@ -13,13 +13,16 @@ from sightline.llm import (
     exact_dedup,
     hard_negatives,
     language_id,
+    lexical_search,
     licenses,
     lines,
     ngram_join,
     paragraphs,
     quality,
+    secrets,
     substrings,
 )
+from sightline.sources import workspace
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -107,3 +110,25 @@ def training_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     whole = rows.select("vec_id", noisy.alias("label"), F.transform("embedding", finite).alias("vector"))
     return hard_negatives.mine_hard_negatives(whole, F.col("vec_id") % 100 == 0, id="vec_id")
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents with the highest scores by weighted common terms."""
+    return lexical_search.search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many secrets of each kind its text shows, and where."""
+    ledger = workspace.new_folder(spark, "secret_ledger")
+    found = secrets.scan_versions(_table(spark, tables_dir, "documents"), ledger)
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id",
+        number("assign"),
+        number("access"),
+        number("hex"),
+        F.sha2(F.encode(listed(base), "UTF-8"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
