@@ -6,6 +6,9 @@ Other fields are ignored. The text is parsed once into a VARIANT, as the first e
 with an end mark behind it, since the parser ignores what follows a complete value; its type information tells a
 JSON integer (BIGINT) from a string, a fraction or an integer beyond 64 bits (DECIMAL).
 
+A VARIANT cannot hold an object that repeats a key. Such payloads, and broken ones that open like an
+object, are read once more as a map of fields, so a repeated key among other fields does no harm.
+
 The parse is laid out as successive projections: the parsed value, then each field, then the
 field types, then the verdict. Spark keeps a projection separate when merging it would repeat a
 costly expression, so every payload is parsed exactly once; a one-row generator over the verdict
@@ -35,6 +38,8 @@ VALID = "valid"
 
 _P = "__sl_payload_"
 _END = "#end"
+# Options under which from_json takes no more than standard JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -43,14 +48,25 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     closed = F.concat(F.lit("["), F.col(payload), F.lit(f',"{_END}"]'))
     parsed = df.withColumn(f"{_P}v", F.try_parse_json(closed))
     v = F.col(f"{_P}v")
+    opens = F.col(payload).rlike(r"^[ \t\r\n]*\{")
+    marked = F.concat(F.lit("["), F.col(payload), F.lit(f',{{"{_END}":0}}]'))
+    entries = F.from_json(marked, "array<map<string,variant>>", _STRICT)
+    parsed = parsed.withColumn(f"{_P}m", F.when(v.isNull() & opens, entries))
+    m = F.col(f"{_P}m")
+    whole = F.coalesce((F.size(m) == 2) & F.get(m, F.lit(1))[_END].isNotNull(), F.lit(False))
     fields = parsed.select(
         "*",
         # Text that parsed as one JSON value is an object exactly when it opens with a brace.
+        whole.alias(f"{_P}whole"),
         (
             F.coalesce(F.try_variant_get(v, "$[1]", "string") == _END, F.lit(False))
-            & F.col(payload).rlike(r"^[ \t\r\n]*\{")
+            & F.try_variant_get(v, "$[2]", "variant").isNull()
+            & opens
         ).alias(f"{_P}object"),
-        *[F.try_variant_get(v, f"$[0].{n}", "variant").alias(f"{_P}f_{n}") for n in names],
+        *[
+            F.coalesce(F.try_variant_get(v, f"$[0].{n}", "variant"), F.get(m, F.lit(0))[n]).alias(f"{_P}f_{n}")
+            for n in names
+        ],
     )
     typed = fields.select(
         "*",
@@ -62,7 +78,7 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     for n, sql_type in PAYLOAD_FIELDS:
         missing = missing | F.col(f"{_P}f_{n}").isNull() | F.col(f"{_P}null_{n}")
         bad_type = bad_type | (F.col(f"{_P}t_{n}") != F.lit(_VARIANT_TYPE[sql_type]))
-    is_object = F.col(f"{_P}object")
+    is_object = F.col(f"{_P}object") | F.col(f"{_P}whole")
     reason = (
         F.when(F.col(payload).isNull(), F.lit("null_payload"))
         .when(~is_object, F.lit("not_json"))

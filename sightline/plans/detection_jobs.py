@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sightline import schemas
 from sightline.functions.timecols import utc_date_of_epoch, utc_hour_start_of_epoch
-from sightline.operators import dedup, lookup, quality, ranking, schema, skew
+from sightline.operators import cameras, dedup, intake, lookup, quality, ranking, schema, skew
 from sightline.plans import top_detected as td
 from sightline.sources import files, workspace
 
@@ -351,18 +351,28 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     published unless every check passes.
     """
     raw = files.read_table(spark, detections_path(tables_dir))
-    results = quality.input_checks(raw, schemas.DETECTIONS, KEYS, DUPLICATE_LIMIT)
-    if all(r.passed for r in results):
-        staging = workspace.new_folder(spark, "quality_gate_staging")
-        ranked = td.ranked_by_location(detections(spark, tables_dir), locations(spark, tables_dir))
-        ranked.select(LOC, NAME, ranking.RANK, ITEM).write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
-        results += quality.output_checks(
-            staged.select(NAME, ranking.RANK, ITEM, LOC), [LOC], ranking.RANK, ranking.DEFAULT_TOP_X
-        )
-        if all(r.passed for r in results):
-            published = workspace.new_folder(spark, "quality_gate_published")
-            out = schema.conform_schema(staged, schemas.TOP_ITEMS_OUTPUT)
-            files.write_table(out, published)
-        workspace.remove_own_folder(spark, staging)
+    published = workspace.new_folder(spark, "quality_gate_published")
+    results = td.publish_checked(spark, raw, locations(spark, tables_dir), published, DUPLICATE_LIMIT)
     return quality.results_frame(spark, results)
+
+
+# --- intake and camera health -----------------------------------------------------------------
+
+
+def detections_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set rows aside that the ranking job could not take, each with its reason; accept the others.
+
+    Both parts are written to tables of their own. Returns the rows set aside.
+    """
+    out = workspace.new_folder(spark, "detections_intake")
+    return intake.take_in(detections(spark, tables_dir), locations(spark, tables_dir), f"{out}/accepted", f"{out}/quarantined")
+
+
+def camera_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera, its longest gap between detections and its silence up to the newest detection."""
+    return cameras.outages(survivors(spark, tables_dir))
+
+
+def camera_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera and active day, how far its mix of items moved since its last active day."""
+    return cameras.mix_shift(survivors(spark, tables_dir))

@@ -306,3 +306,69 @@ SELECT h.geographical_location_oid,
        h.n, h.n::DOUBLE / (SELECT sum(n) FROM freqs) AS share, h.n::DOUBLE / h.median_count AS ratio
 FROM hot h LEFT JOIN names l ON h.geographical_location_oid IS NOT DISTINCT FROM l.name_oid
 """
+
+QUARANTINED_DETECTIONS_SQL = """
+WITH unnamed AS (
+  SELECT geographical_location_oid AS oid FROM locations
+  WHERE geographical_location_oid IS NOT NULL
+  GROUP BY geographical_location_oid HAVING count(geographical_location) = 0
+),
+judged AS (
+  SELECT d.*, CASE WHEN geographical_location_oid IS NULL THEN 'null_geographical_location_oid'
+                   WHEN video_camera_oid IS NULL THEN 'null_video_camera_oid'
+                   WHEN detection_oid IS NULL THEN 'null_detection_oid'
+                   WHEN item_name IS NULL THEN 'null_item_name'
+                   WHEN timestamp_detected IS NULL THEN 'null_timestamp_detected'
+                   WHEN geographical_location_oid IN (SELECT oid FROM unnamed) THEN 'unnamed_location' END AS reason
+  FROM detections d
+)
+SELECT * FROM judged WHERE reason IS NOT NULL
+"""
+
+CAMERA_OUTAGES_SQL = f"""
+WITH {_NUMBERED},
+steps AS (
+  SELECT *, lag(timestamp_detected) OVER (PARTITION BY video_camera_oid ORDER BY timestamp_detected) AS before
+  FROM survivors
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY video_camera_oid
+                               ORDER BY timestamp_detected - before DESC NULLS LAST, before) AS gap_no
+  FROM steps
+)
+SELECT video_camera_oid, count(*) AS detections, min(timestamp_detected) AS first_seen,
+       max(timestamp_detected) AS last_seen,
+       max(CASE WHEN gap_no = 1 AND timestamp_detected > before THEN timestamp_detected - before END) AS longest_gap_seconds,
+       max(CASE WHEN gap_no = 1 AND timestamp_detected > before THEN before END) AS gap_start,
+       (SELECT max(timestamp_detected) FROM survivors) - max(timestamp_detected) AS silent_seconds
+FROM ranked WHERE video_camera_oid IS NOT NULL GROUP BY video_camera_oid
+"""
+
+CAMERA_MIX_SHIFT_SQL = f"""
+WITH {_NUMBERED},
+items AS (
+  SELECT coalesce(video_camera_oid, -1) AS camera, video_camera_oid,
+         DATE '1970-01-01' + CAST(floor(timestamp_detected / 86400) AS INTEGER) AS event_date,
+         coalesce('=' || item_name, '') AS item, count(*) AS n
+  FROM survivors GROUP BY ALL
+),
+days AS (
+  SELECT camera, video_camera_oid, event_date, CAST(sum(n) AS BIGINT) AS detections FROM items GROUP BY ALL
+),
+steps AS (
+  SELECT *, lag(event_date) OVER w AS previous_date, lag(detections) OVER w AS previous_detections
+  FROM days WINDOW w AS (PARTITION BY camera ORDER BY event_date)
+),
+shares AS (
+  SELECT s.camera, s.event_date, i.item, i.n / s.detections AS share
+  FROM steps s JOIN items i ON s.camera = i.camera AND s.event_date = i.event_date
+  UNION ALL
+  SELECT s.camera, s.event_date, i.item, -i.n / s.previous_detections
+  FROM steps s JOIN items i ON s.camera = i.camera AND s.previous_date = i.event_date
+),
+moved AS (SELECT camera, event_date, abs(sum(share)) AS apart FROM shares GROUP BY camera, event_date, item)
+SELECT s.video_camera_oid, s.event_date, s.previous_date, s.detections, s.previous_detections,
+       sum(m.apart) / 2 AS shift
+FROM steps s JOIN moved m ON s.camera = m.camera AND s.event_date = m.event_date
+WHERE s.previous_date IS NOT NULL GROUP BY ALL
+"""

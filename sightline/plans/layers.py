@@ -17,6 +17,7 @@ and a replay leaves dates alone whose raw rows are no longer complete.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from sightline.functions.payload import PAYLOAD_FIELDS
 from sightline.functions.timecols import date_to_epoch, utc_date_of_epoch
 from sightline.operators import messages as msg
-from sightline.plans.top_detected import name_locations
+from sightline.plans.top_detected import LOCATION_ID as _LOCATION
+from sightline.plans.top_detected import LOCATION_NAME, name_locations
 from sightline.sources import files, workspace
 
 _TYPES = {
@@ -283,6 +285,40 @@ def append_increment(
     return read_layer(spark, paths.serving, SERVING_COLUMNS)
 
 
+def _rename_layer(
+    spark: SparkSession, path: str, columns: list[str], locations: DataFrame, write: Callable[[DataFrame, str], None]
+) -> DataFrame:
+    """Give one layer the names of ``locations``; returns what changed per id, date and old name."""
+    rows = read_layer(spark, path, columns)
+    held = rows.groupBy(_LOCATION, "event_date", F.col(LOCATION_NAME).alias("old_name")).agg(F.count(F.lit(1)).alias("detections"))
+    renamed = name_locations(held, locations, out="new_name").where(~F.col("old_name").eqNullSafe(F.col("new_name")))
+    staging = workspace.new_folder(spark, "renamed")
+    files.write_table(renamed, f"{staging}/report")
+    report = spark.read.schema(renamed.schema).parquet(f"{staging}/report")
+    dates = [r[0] for r in report.select("event_date").distinct().collect()]  # partitions of the layer
+    if dates:
+        touched = F.col("event_date").isin([d for d in dates if d]) | (F.lit(None in dates) & F.col("event_date").isNull())
+        files.write_table(name_locations(rows.where(touched).drop(LOCATION_NAME), locations).select(*columns), f"{staging}/rows")
+        write(read_layer(spark, f"{staging}/rows", columns), path)
+        workspace.remove_own_folder(spark, f"{staging}/rows")
+    return report
+
+
+def refresh_location_names(spark: SparkSession, locations: DataFrame, paths: LayerPaths) -> DataFrame:
+    """Bring a new version of the location names into the processed and serving layers.
+
+    Each layer's names are compared with the new ones per location and date, so no earlier version
+    of ``locations`` is needed, and only dates that hold a changed name are rewritten. Applying the
+    same version again, also after a run that failed half-way, changes only what is still behind.
+
+    Returns, per location id and event date of the serving layer, the old and the new name and the
+    number of detections that changed theirs.
+    """
+    _rename_layer(spark, paths.processed, PROCESSED_COLUMNS, locations, write_processed)
+    report = _rename_layer(spark, paths.serving, SERVING_COLUMNS, locations, write_serving)
+    return report.select(_LOCATION, "event_date", "old_name", "new_name", "detections")
+
+
 def rows_per_date(spark: SparkSession, paths: LayerPaths) -> DataFrame:
     """Valid rows that each layer holds per event date, and whether raw still has all of them."""
     raw = read_layer(spark, paths.raw, RAW_COLUMNS).where(F.col("is_valid"))

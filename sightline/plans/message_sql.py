@@ -36,7 +36,7 @@ CASE WHEN payload IS NULL THEN 'null_payload'
                AND json_type(payload, '$.item_name') = 'VARCHAR') THEN 'bad_type'
      ELSE 'valid' END"""
 
-_PARSED = f"""
+PARSED = f"""
 reasoned AS (
   SELECT message_id, publish_time, delivery_attempt, payload, {_REASON} AS reason
   FROM detection_messages
@@ -74,7 +74,7 @@ serving AS (
 )"""
 
 RAW_LAYER_SQL = f"""
-WITH {_PARSED},
+WITH {PARSED},
 flags AS (
   SELECT p.*, row_number() OVER (PARTITION BY CASE WHEN is_valid THEN detection_oid END, is_valid
                                  ORDER BY publish_time, message_id, delivery_attempt) AS delivery_no
@@ -88,7 +88,7 @@ FROM flags
 """
 
 PROCESSED_LAYER_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT message_id, publish_time, delivery_attempt, geographical_location_oid, video_camera_oid,
        detection_oid, item_name, timestamp_detected, event_time, event_date, geographical_location,
        delivery_no > 1 AS is_duplicate
@@ -96,31 +96,31 @@ FROM named
 """
 
 SERVING_LAYER_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT * FROM serving
 """
 
 SERVING_VOLUME_BY_HOUR_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT make_timestamp((timestamp_detected - timestamp_detected % 3600) * 1000000) AS period_start,
        count(*) AS detections
 FROM serving GROUP BY 1
 """
 
 SERVING_VOLUME_BY_DAY_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT event_date, geographical_location_oid, count(*) AS detections FROM serving GROUP BY ALL
 """
 
 SERVING_VOLUME_BY_NAME_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT geographical_location, count(*) AS detections,
        count(DISTINCT geographical_location_oid) AS location_ids
 FROM serving GROUP BY geographical_location
 """
 
 SERVING_ROLLUP_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT geographical_location, item_name, event_date,
        CAST(bit_count(grouping(geographical_location, item_name, event_date)) AS INTEGER) AS level,
        count(*) AS detections
@@ -128,14 +128,14 @@ FROM serving GROUP BY ROLLUP (geographical_location, item_name, event_date)
 """
 
 LATEST_SERVING_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT detection_oid, event_time, geographical_location_oid, geographical_location,
        video_camera_oid, item_name
 FROM serving ORDER BY event_time DESC, detection_oid DESC LIMIT 100
 """
 
 EVENT_LAG_BY_HOUR_SQL = f"""
-WITH {_PARSED},
+WITH {PARSED},
 lags AS (
   SELECT timestamp_detected,
          (epoch_us(publish_time) - timestamp_detected * 1000000) / 1e6 AS lag
@@ -149,12 +149,12 @@ FROM lags GROUP BY 1
 """
 
 REJECTIONS_BY_REASON_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT reason, count(*) AS rows, count(DISTINCT message_id) AS messages FROM parsed GROUP BY reason
 """
 
 DELIVERIES_PER_DETECTION_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT detection_oid, count(*) AS deliveries, count(DISTINCT message_id) AS messages,
        count(*) FILTER (WHERE delivery_attempt > 1) AS redeliveries,
        min(publish_time) AS first_publish_time
@@ -162,7 +162,7 @@ FROM valid GROUP BY detection_oid
 """
 
 LATE_ARRIVALS_SQL = f"""
-WITH {_PARSED},
+WITH {PARSED},
 d AS (
   SELECT DISTINCT message_id, delivery_attempt, publish_time, timestamp_detected FROM valid
 ),
@@ -180,7 +180,7 @@ WHERE m.max_seen_s - m.timestamp_detected > 120
 """
 
 RETENTION_TIERS_SQL = f"""
-WITH {_PARSED},
+WITH {PARSED},
 raw AS (
   SELECT 'raw' AS layer, CAST(timezone('UTC', publish_time) AS DATE) AS partition_date,
          count(*) AS rows
@@ -200,26 +200,26 @@ FROM processed
 """
 
 VALID_MESSAGES_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT message_id, publish_time, delivery_attempt, geographical_location_oid, video_camera_oid,
        detection_oid, item_name, timestamp_detected, event_time
 FROM valid
 """
 
 NAMED_VALID_MESSAGES_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT message_id, publish_time, delivery_attempt, geographical_location_oid, video_camera_oid,
        detection_oid, item_name, timestamp_detected, event_time, geographical_location
 FROM named
 """
 
 DEAD_LETTERS_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT message_id, publish_time, delivery_attempt, payload, reason FROM parsed WHERE NOT is_valid
 """
 
 STREAM_DUPLICATE_RATE_SQL = f"""
-WITH {_PARSED}
+WITH {PARSED}
 SELECT count(*) AS valid_rows, count(DISTINCT detection_oid) AS emitted_rows,
        count(*) - count(DISTINCT detection_oid) AS duplicate_rows,
        CASE WHEN count(*) = 0 THEN 0.0

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sightline.sources import workspace
 from sightline.streaming import jobs, sinks
@@ -88,21 +87,13 @@ def stream_raw_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_landed(spark, paths.landed, jobs.RAW_STREAM_COLUMNS)
 
 
-_RATE_SCHEMA = T.StructType(
-    [
-        T.StructField("valid_rows", T.LongType(), False),
-        T.StructField("emitted_rows", T.LongType(), False),
-    ]
-)
-
-
 def stream_duplicate_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of valid deliveries that the stream dedup drops, from its observed metrics."""
+    """Share of valid deliveries that the stream dedup drops, from the counts of each micro-batch."""
     paths = _paths(spark, "stream_duplicate_rate")
     (query,) = jobs.start_duplicate_rate(spark, message_source(tables_dir), paths, trigger=None)
     query.awaitTermination()
-    totals = jobs.observed_totals(query, ["valid_rows", "emitted_rows"])
-    counts = spark.createDataFrame([(totals["valid_rows"], totals["emitted_rows"])], _RATE_SCHEMA)
+    landed = spark.read.schema("valid_rows bigint, emitted_rows bigint").parquet(paths.landed)
+    counts = landed.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in landed.columns])
     dup = F.col("valid_rows") - F.col("emitted_rows")
     rate = F.when(F.col("valid_rows") == 0, F.lit(0.0)).otherwise(dup / F.col("valid_rows"))
     return counts.select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline import schemas
 from sightline.functions.timecols import utc_date_of_epoch
-from sightline.operators import dedup, lookup, ranking, schema, skew
+from sightline.operators import dedup, lookup, quality, ranking, schema, skew
 from sightline.sources import files, workspace
 
 LOCATION_ID = "geographical_location_oid"
@@ -144,6 +144,33 @@ def publish(
     return files.read_table(spark, output_path, fmt).select(*result.columns)
 
 
+def publish_checked(
+    spark: SparkSession,
+    detections: DataFrame,
+    locations: DataFrame,
+    output_path: str,
+    max_duplicate_rate: float = 0.05,
+) -> list[quality.CheckResult]:
+    """Rank, and replace what ``output_path`` holds only when input and output pass every check.
+
+    ``detections`` comes as it was delivered, before any cast. When a check on it fails, nothing is
+    computed. The ranking is staged with whatever NULLs it has and checked there, so a refused run
+    leaves the last good result published. Returns the checks that ran.
+    """
+    results = quality.input_checks(detections, schemas.DETECTIONS, DEDUP_KEYS, max_duplicate_rate)
+    if not all(r.passed for r in results):
+        return results
+    staging = workspace.new_folder(spark, "checked")
+    ranked = ranked_by_location(files.cast_by_name(detections, schemas.DETECTIONS), locations)
+    files.write_table(ranked.select(LOCATION_ID, LOCATION_NAME, ranking.RANK, ITEM), staging)
+    staged = spark.read.parquet(staging)
+    results += quality.output_checks(staged, [LOCATION_ID], ranking.RANK, ranking.DEFAULT_TOP_X)
+    if all(r.passed for r in results):
+        files.write_table(schema.conform_schema(staged, schemas.TOP_ITEMS_OUTPUT), output_path)
+    workspace.remove_own_folder(spark, staging)
+    return results
+
+
 def run_top_detected_by_geo(
     spark: SparkSession,
     detections_path: str,

@@ -7,6 +7,7 @@ micro-batch interval. Landed tables carry a ``batch_id`` partition so that repla
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,7 @@ from sightline.streaming.source import (
 )
 
 TRIGGER = "10 seconds"
-# Horizon within which a repeated detection id is recognised on the stream (raw retention).
-RAW_RETENTION = "7 days"
-_NEW_ID = "__sl_new_id_marker"
+NEW_ID = "__sl_new_id_marker"
 _RAW_INPUT = ["message_id", "publish_time", "delivery_attempt", "detection_oid", "is_valid"]
 
 VALID_COLUMNS = [
@@ -97,7 +96,7 @@ def start_dead_letters(stream: DataFrame, paths: StreamPaths, trigger: str | Non
     )
 
 
-def start_detection_enrich(
+def start_live_table(
     spark: SparkSession,
     source: str,
     locations_path: str,
@@ -105,28 +104,43 @@ def start_detection_enrich(
     trigger: str | None = TRIGGER,
     names: LocationNames | None = None,
     max_files_per_trigger: int | None = None,
-) -> tuple[list[StreamingQuery], LocationNames]:
-    """Parse messages, divert invalid ones, drop repeated detections within 2 minutes of event
-    time, attach location names and land each batch idempotently.
-
-    Returns the running queries and the lookup, whose ``request_reload`` makes the next batch read
-    the locations table again.
-    """
+) -> tuple[StreamingQuery, LocationNames]:
+    """Drop repeated detections within 2 minutes of event time, attach location names and land each
+    batch of valid messages idempotently. ``live_table`` adds what the watermark drops."""
     workspace.work_root(spark)
     stream = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     names = names or LocationNames(lambda: load_locations(spark, locations_path))
-    deduped = dedup_stream(valid_stream(stream))
 
     def enrich(batch: DataFrame, _batch_id: int) -> DataFrame:
         return names.attach(batch).select(*ENRICHED_COLUMNS)
 
-    main = sinks.start(
-        deduped,
+    query = sinks.start(
+        dedup_stream(valid_stream(stream)),
         "detections",
         paths.checkpoint("detections"),
         sinks.batch_lander(paths.landed, enrich),
         trigger,
     )
+    return query, names
+
+
+def start_detection_enrich(
+    spark: SparkSession,
+    source: str,
+    locations_path: str,
+    paths: StreamPaths,
+    trigger: str | None = TRIGGER,
+    names: LocationNames | None = None,
+    max_files_per_trigger: int | None = None,
+) -> tuple[list[StreamingQuery], LocationNames]:
+    """Parse messages, divert invalid ones, drop repeated detections within 2 minutes of event
+    time, attach location names and land each batch idempotently.
+
+    Returns the running queries and the lookup, whose ``request_reload`` makes the next batch read
+    the locations table again.
+    """
+    main, names = start_live_table(spark, source, locations_path, paths, trigger, names, max_files_per_trigger)
+    stream = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     return [main, start_dead_letters(stream, paths, trigger)], names
 
 
@@ -201,23 +215,17 @@ def start_dead_letter_only(
     return [start_dead_letters(read_message_stream(spark, source), paths, trigger)]
 
 
-def raw_layer_stream(parsed: DataFrame, retention: str = RAW_RETENTION) -> DataFrame:
+def raw_layer_stream(parsed: DataFrame, columns: Sequence[str] = _RAW_INPUT) -> DataFrame:
     """Every parsed message, plus one marker row per detection id first seen in this micro-batch.
 
-    The markers come from Spark's streaming deduplication on ``detection_oid`` with a watermark on
-    the publish time, so the "already seen" state lives in the JVM state store, bounded by the
-    retention horizon and versioned with the checkpoint. ``flag_raw_batch`` turns a batch of this
-    stream into raw-layer rows.
+    The markers come from Spark's streaming deduplication on ``detection_oid``. It has no watermark,
+    so an id is known for good and a first delivery is recognised however late it arrives. The ids
+    live in the state store, versioned with the checkpoint; on long streams use the RocksDB provider,
+    which keeps them on disk. ``flag_raw_batch`` turns a batch of this stream into raw-layer rows.
     """
-    rows = parsed.select(*_RAW_INPUT, F.lit(False).alias(_NEW_ID))
-    new_ids = (
-        parsed.where(F.col("is_valid"))
-        .select(*_RAW_INPUT)
-        .withWatermark("publish_time", retention)
-        .dropDuplicatesWithinWatermark(["detection_oid"])
-        .withColumn(_NEW_ID, F.lit(True))
-    )
-    return rows.unionByName(new_ids)
+    rows = parsed.select(*columns)
+    new_ids = rows.where(F.col("is_valid")).dropDuplicates(["detection_oid"])
+    return rows.withColumn(NEW_ID, F.lit(False)).unionByName(new_ids.withColumn(NEW_ID, F.lit(True)))
 
 
 def flag_raw_batch(batch: DataFrame) -> DataFrame:
@@ -228,8 +236,8 @@ def flag_raw_batch(batch: DataFrame) -> DataFrame:
     Both steps only touch the batch; a replayed batch reads the dedup state as it was before it
     and gets the same flags.
     """
-    rows = batch.where(~F.col(_NEW_ID)).drop(_NEW_ID)
-    new_ids = batch.where(F.col(_NEW_ID)).select(F.col("detection_oid").alias("__sl_new_id")).distinct()
+    rows = batch.where(~F.col(NEW_ID)).drop(NEW_ID)
+    new_ids = batch.where(F.col(NEW_ID)).select(F.col("detection_oid").alias("__sl_new_id")).distinct()
     first = msg.flag_first_deliveries(rows)
     marked = first.join(new_ids, first["detection_oid"] == new_ids["__sl_new_id"], "left")
     is_duplicate = F.col("is_valid") & (F.col("is_duplicate") | F.col("__sl_new_id").isNull())
@@ -243,14 +251,13 @@ def start_raw_layer(
     source: str,
     paths: StreamPaths,
     trigger: str | None = TRIGGER,
-    retention: str = RAW_RETENTION,
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Land every message in the raw layer by ingestion date. A valid message is a duplicate
-    unless it is the first delivery of a detection id not seen within the retention horizon."""
+    unless it is the first delivery of a detection id that no earlier batch held."""
     stream = read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     q = sinks.start(
-        raw_layer_stream(parsed_stream(stream), retention),
+        raw_layer_stream(parsed_stream(stream)),
         "raw_layer",
         paths.checkpoint("raw_layer"),
         sinks.batch_lander(
@@ -262,34 +269,30 @@ def start_raw_layer(
 
 
 def start_duplicate_rate(
-    spark: SparkSession, source: str, paths: StreamPaths, trigger: str | None = TRIGGER
+    spark: SparkSession,
+    source: str,
+    paths: StreamPaths,
+    trigger: str | None = TRIGGER,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """The stream dedup with two observed metrics per batch: ``valid_rows`` entering it and
-    ``emitted_rows`` leaving it; both appear in every progress report of the query."""
-    stream = read_message_stream(spark, source)
-    valid = valid_stream(stream).observe("dedup_input", F.count(F.lit(1)).alias("valid_rows"))
-    emitted = dedup_stream(valid).observe("dedup_output", F.count(F.lit(1)).alias("emitted_rows"))
+    """Land per micro-batch how many valid rows enter the stream dedup and how many leave it."""
+    valid = valid_stream(read_message_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+    entering = valid.select("event_time", F.lit(False).alias("__sl_kept"))
+    leaving = dedup_stream(valid).select("event_time", F.lit(True).alias("__sl_kept"))
+
+    def count(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return batch.agg(F.count_if(~F.col("__sl_kept")).alias("valid_rows"), F.count_if("__sl_kept").alias("emitted_rows"))
+
     q = sinks.start(
-        emitted.select(*VALID_COLUMNS),
+        entering.unionByName(leaving),
         "duplicate_rate",
         paths.checkpoint("duplicate_rate"),
-        sinks.batch_lander(paths.landed),
+        sinks.batch_lander(paths.landed, count),
         trigger,
     )
     return [q]
 
 
-def observed_totals(query: StreamingQuery, names: list[str]) -> dict[str, int]:
-    """Sum observed metrics over the progress reports the query still holds."""
-    totals = {n: 0 for n in names}
-    for p in query.recentProgress:
-        for metrics in (p.observedMetrics or {}).values():
-            for n in names:
-                if n in metrics:
-                    totals[n] += int(metrics[n] or 0)
-    return totals
-
-
 def start_lag_metrics(
     spark: SparkSession,
     source: str,

@@ -60,6 +60,12 @@ def read_landed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
+def read_batches(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """A landed table with the number of the micro-batch that wrote each row; it may have no rows."""
+    schema = T.StructType([T.StructField(c, schemas.LANDED_TYPES[c]) for c in columns])
+    return spark.read.schema(schema.add(BATCH_ID, T.LongType())).parquet(path).select(*columns, BATCH_ID)
+
+
 def start(
     df: DataFrame,
     name: str,

@@ -44,6 +44,9 @@ DETECTION_CASES = [
     (dj.desalted_count, dsql.HOT_LOCATION_ITEM_COUNTS_SQL),
     (dj.top_items_skew_aware, dsql.TOP_TEN_ITEMS_SQL),
     (dj.hot_location_report, dsql.HOT_LOCATION_REPORT_SQL),
+    (dj.detections_intake, dsql.QUARANTINED_DETECTIONS_SQL),
+    (dj.camera_outages, dsql.CAMERA_OUTAGES_SQL),
+    (dj.camera_mix_shift, dsql.CAMERA_MIX_SHIFT_SQL),
 ]
 
 FLAGSHIP_CASES = [

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sightline import schemas
@@ -174,3 +175,37 @@ def test_layers_without_a_valid_message_and_with_a_wrong_clock(spark, scratch):
     micros = int(T0.timestamp()) * 1_000_000
     serving = layers.refresh_layers(spark, _messages(spark, [(1, 1, 1, _payload(1, 1, "car", micros))]), locs, paths)
     assert [(r.timestamp_detected, r.event_time, r.event_date) for r in serving.collect()] == [(micros, None, None)]
+
+
+def test_new_location_names_rewrite_only_their_dates(spark, scratch):
+    paths = layers.LayerPaths(os.path.join(scratch, "layers"))
+    rows = [*_base_rows(), (5, 86400 * 5, 1, _payload(1004, 9, "cat", int(T0.timestamp()) + 86400 * 5))]
+    messages = _messages(spark, rows)
+    layers.refresh_layers(spark, messages, locations(spark, [(1, "North"), (2, None), (None, "x")]), paths)
+    parts = [f"{layer}/event_date=2026-03-0{d}" for layer in (paths.processed, paths.serving) for d in (4, 6)]
+    files_of = lambda: {p: sorted((f, os.path.getmtime(os.path.join(p, f))) for f in os.listdir(p)) for p in parts}
+    before = files_of()
+    renamed = locations(spark, [(1, "north"), (2, None), (None, "y")])
+    report = layers.refresh_location_names(spark, renamed, paths)
+    assert [tuple(r) for r in report.collect()] == [(1, dt.date(2026, 3, 1), "North", "north", 2)]
+    assert files_of() == before
+    full = layers.LayerPaths(os.path.join(scratch, "full"))
+    layers.refresh_layers(spark, messages, renamed, full)
+    for name, columns in (("processed", layers.PROCESSED_COLUMNS), ("serving", layers.SERVING_COLUMNS)):
+        got, want = (sorted(map(repr, layers.read_layer(spark, getattr(p, name), columns).collect())) for p in (paths, full))
+        assert got == want
+    assert layers.refresh_location_names(spark, renamed, paths).collect() == []
+
+
+def test_names_are_completed_after_a_failure(spark, scratch, monkeypatch):
+    paths = layers.LayerPaths(os.path.join(scratch, "layers"))
+    layers.refresh_layers(spark, _messages(spark, _base_rows()), locations(spark, [(1, "North")]), paths)
+    new = locations(spark, [(1, "N"), (2, "South")])
+    with monkeypatch.context() as m:
+        m.setattr(layers, "write_serving", lambda *_: (_ for _ in ()).throw(OSError("disk full")))
+        with pytest.raises(OSError):
+            layers.refresh_location_names(spark, new, paths)
+    changed = {(r.geographical_location_oid, r.old_name, r.new_name) for r in layers.refresh_location_names(spark, new, paths).collect()}
+    assert changed == {(1, "North", "N"), (2, "Unknown", "South")}
+    names = {r[0] for r in layers.read_layer(spark, paths.serving, ["geographical_location"]).collect()}
+    assert names == {"N", "South"}

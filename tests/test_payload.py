@@ -27,6 +27,11 @@ CASES = [
     (GOOD.replace('"item_name":"car"', '"item_name":7'), "bad_type"),
     (GOOD, "valid"),
     (GOOD[:-1] + ',"confidence":0.8,"bbox":[1,2,3,4]}', "valid"),
+    (GOOD[:-1] + ',"note":1,"note":"again"}', "valid"),
+    (GOOD.replace('"detection_oid":3', '"detection_oid":"3"')[:-1] + ',"note":1,"note":2}', "bad_type"),
+    (GOOD + ',"#end"', "not_json"),
+    (GOOD[:-1] + ',"note":1,"note":2},{"#end":0}', "not_json"),
+    (GOOD.replace('"', "'"), "not_json"),
     (GOOD + " x", "not_json"),
     (GOOD + GOOD, "not_json"),
     (GOOD + "," + GOOD, "not_json"),

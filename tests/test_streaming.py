@@ -7,7 +7,9 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from sightline.streaming import jobs, sinks
+from sightline import schemas
+from sightline.plans import live_table
+from sightline.streaming import health, jobs, sinks
 from sightline.streaming.operators import LocationNames
 from tests.helpers import locations
 
@@ -164,3 +166,66 @@ def test_dead_letters_of_clean_messages_are_an_empty_table(spark, scratch):
     rejected = sinks.read_landed(spark, paths.dead_letter, jobs.DEAD_LETTER_COLUMNS)
     assert rejected.columns == jobs.DEAD_LETTER_COLUMNS
     assert rejected.collect() == []
+
+
+def test_first_delivery_days_behind_the_newest_is_no_duplicate(spark, scratch):
+    source = os.path.join(scratch, "source")
+    paths = jobs.StreamPaths(os.path.join(scratch, "out"))
+    _write_batch(source, 0, [(1, 20 * 86400)])
+    _write_batch(source, 1, [(1, 20 * 86400 + 1), (2, 20 * 86400 + 2)])
+    _write_batch(source, 2, [(3, 12 * 86400), (1, 12 * 86400)])
+    jobs.await_all(jobs.start_raw_layer(spark, source, paths, trigger=None, max_files_per_trigger=1))
+    flags = sorted((r.batch_id, r.detection_oid, r.is_duplicate) for r in spark.read.parquet(paths.landed).collect())
+    assert flags == [(0, 1, False), (1, 1, True), (1, 2, False), (2, 1, True), (2, 3, False)]
+
+
+def test_batch_metrics_outlive_the_progress_reports(spark, scratch):
+    source = os.path.join(scratch, "source")
+    for i, rows in enumerate(SEQUENCE):
+        _write_batch(source, i, rows)
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "2")
+    try:
+        rate, log = jobs.StreamPaths(os.path.join(scratch, "rate")), jobs.StreamPaths(os.path.join(scratch, "log"))
+        jobs.await_all(jobs.start_duplicate_rate(spark, source, rate, trigger=None, max_files_per_trigger=1))
+        query = health.start_health_log(spark, source, log, trigger=None, max_files_per_trigger=1)
+        query.awaitTermination()
+        assert len(query.recentProgress) < len(SEQUENCE)
+    finally:
+        spark.conf.unset(kept)
+    counts = spark.read.parquet(rate.landed)
+    assert tuple(counts.selectExpr("sum(valid_rows)", "sum(emitted_rows)").first()) == (9, 7)
+    records = {r.batch_id: (r.rows, r.duplicate_rows, r.late_rows) for r in health.read_health_log(spark, log.landed).collect()}
+    assert records == {0: (2, 0, 0), 1: (2, 1, 0), 2: (1, 0, 0), 3: (3, 1, 1), 4: (1, 0, 0)}
+
+
+def test_health_log_goes_on_after_a_restart(spark, scratch):
+    source = os.path.join(scratch, "source")
+    log = jobs.StreamPaths(os.path.join(scratch, "log"))
+    for i, rows in enumerate([[(1, 5000)], [(1, 1000), (2, 5001)]]):
+        _write_batch(source, i, rows)
+        health.start_health_log(spark, source, log, trigger=None).awaitTermination()
+    health.start_health_log(spark, source, log, trigger=None).awaitTermination()
+    records = sorted(health.read_health_log(spark, log.landed).collect(), key=lambda r: r.batch_id)
+    assert [(r.rows, r.duplicate_rows, r.late_rows, r.duplicate_alert) for r in records] == [(1, 0, 0, False), (2, 1, 1, True)]
+    assert [r.newest_event_seconds for r in records] == [5000, 5001]
+
+
+def test_repair_leaves_each_detection_once_in_the_live_table(spark, scratch):
+    source = os.path.join(scratch, "source")
+    for i, rows in enumerate([*SEQUENCE, [(2, 9001)]]):  # 2 comes again, long after its first copy
+        _write_batch(source, i, rows)
+    locs = locations(spark, [(1, "North")])
+    locs.write.parquet(os.path.join(scratch, "locations"))
+    paths = jobs.StreamPaths(os.path.join(scratch, "out"))
+    query, _ = jobs.start_live_table(spark, source, os.path.join(scratch, "locations"), paths, trigger=None, max_files_per_trigger=1)
+    query.awaitTermination()
+    landed = lambda: sorted((r.detection_oid, r.timestamp_detected) for r in sinks.read_landed(spark, paths.landed, jobs.ENRICHED_COLUMNS).collect())
+    assert landed() == [(1, 1000), (1, 2020), (2, 1010), (2, 9001), (3, 2000), (4, 2010), (6, 1950), (7, 9000)]
+    history = spark.read.schema(schemas.MESSAGES).parquet(source)
+    lost = live_table.repair_live_table(spark, paths.landed, history, locs)
+    assert [(r.detection_oid, r.timestamp_detected, r.geographical_location) for r in lost.collect()] == [(5, 1000, "North")]
+    once = [(1, 1000), (2, 1010), (3, 2000), (4, 2010), (5, 1000), (6, 1950), (7, 9000)]
+    assert landed() == once
+    assert live_table.repair_live_table(spark, paths.landed, history, locs).isEmpty()
+    assert landed() == once
