@@ -45,12 +45,15 @@ def location_breakdown(named: DataFrame, name: str, key: str) -> DataFrame:
     )
 
 
-def drill_down(rows: DataFrame, dimensions: Sequence[str], measure: str = "detections") -> DataFrame:
-    """Counts at every roll-up level of ``dimensions``: level 0 groups by all of them, each further
-    level drops the last remaining one, the last level is the grand total."""
-    return rows.rollup(*dimensions).agg(
+def drill_down(
+    counts: DataFrame, dimensions: Sequence[str], measure: str = "detections", count: str = "n"
+) -> DataFrame:
+    """Sums of ``count`` at every roll-up level of ``dimensions``: level 0 groups by all of them, each
+    further level drops the last remaining one, the last level is the grand total. Every row is
+    repeated once per level, so count the rows first."""
+    return counts.rollup(*dimensions).agg(
         F.bit_count(F.grouping_id()).cast("int").alias("level"),
-        F.count(F.lit(1)).alias(measure),
+        F.coalesce(F.sum(count), F.lit(0)).alias(measure),
     ).select(*dimensions, "level", measure)
 
 

@@ -2,9 +2,9 @@
 
 A key is hot when its row count is strictly above ``threshold`` times the upper median of all
 keys' counts, counted on a Bernoulli sample of the rows. Rows of hot keys are spread over
-``salt_factor`` salts, counted per (group, item, salt), and the partial counts are summed back;
-the other rows are counted directly. Both branches are ranked and combined, giving exactly the
-rows of the plain ranking for any sample and salt assignment.
+``salt_factor`` salts, all other rows keep one salt. Rows are counted per (group, item, salt) and the
+partial counts summed back, which gives exactly the rows of the plain ranking for any sample and salt
+assignment.
 
 The sample is a hash of a stable row identity compared with the fraction, so the same seed picks
 the same rows whatever the partitioning, and a recomputed task picks the same rows again. Hot keys
@@ -14,13 +14,14 @@ are at most the keys seen in the sample; their set is broadcast only after its s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.stats import upper_median
 from sightline.operators import lookup, ranking
-from sightline.sources import workspace
 
 DEFAULT_SAMPLE_FRACTION = 0.1
 DEFAULT_THRESHOLD = 3.0
@@ -105,16 +106,6 @@ def hot_keys(
     return detect_skewed_keys(key_frequencies(sampled, group), threshold).select(*group)
 
 
-def materialize_hot_keys(hot: DataFrame) -> DataFrame:
-    """The hot-key set written once to the session's shared checkpoint folder.
-
-    Deciding the plan needs the set's size (empty or not, small enough to broadcast); reading a
-    checkpoint answers both without computing the sample again.
-    """
-    workspace.work_root(hot.sparkSession)
-    return hot.checkpoint(eager=True)
-
-
 def _mark_hot(df: DataFrame, hot: DataFrame, group: Sequence[str], how: str) -> DataFrame:
     keyed = hot.select(*[F.col(c).alias(f"__sl_hk_{c}") for c in group])
     keyed = lookup.bounded_broadcast(keyed, HOT_KEYS_BROADCAST_MAX_ROWS)
@@ -144,11 +135,17 @@ def salted_partial_count(
     salt_factor: int = DEFAULT_SALT_FACTOR,
     identity: Sequence[Column | str] | None = None,
     count: str = "n",
+    salted: Column | None = None,
 ) -> DataFrame:
-    """Rows per (group, item, salt); for each (group, item) the counts sum to its row count."""
+    """Rows per (group, item, salt); for each (group, item) the counts sum to its row count.
+
+    Rows for which ``salted`` is not true all have salt 0.
+    """
     if salt_factor < 1:
         raise ValueError(f"salt_factor must be at least 1, got {salt_factor}")
     salt = salt_of(_identity(hot_rows, identity), salt_factor)
+    if salted is not None:
+        salt = F.when(salted, salt).otherwise(F.lit(0))
     return hot_rows.groupBy(*group, item, salt.alias(_SALT)).agg(F.count(F.lit(1)).alias(count))
 
 
@@ -173,22 +170,18 @@ def top_items_skew_aware(
     """Rank items per group over already deduplicated rows, salting hot groups.
 
     ``hot`` may give the hot groups found elsewhere; by default they are found on a sample of
-    ``df``. Falls back to the plain count when there is no hot group. Returns the group columns,
+    ``df``. All of it is one lazy plan: rows are marked by a join with the hot groups, which Spark turns
+    into a broadcast once it knows that they are few, and only marked rows are salted. Returns the group columns,
     ``item_rank`` and the item (and ``n`` with ``keep_count``).
     """
     ranking.check_top_x(top_x)
     if hot is None:
         hot = hot_keys(df, group, sample_fraction, threshold, seed, identity)
-    hot = materialize_hot_keys(hot)
-    if hot.isEmpty():
-        counts = ranking.count_items(df, group, item)
-    else:
-        hot_rows, other_rows = split_by_skew(df, hot, group)
-        hot_counts = desalted_count(
-            salted_partial_count(hot_rows, group, item, salt_factor, identity), group, item
-        )
-        other_counts = ranking.count_items(other_rows, group, item)
-        counts = hot_counts.unionByName(other_counts)
+    keys = hot.select(*[F.col(c).alias(f"__sl_hk_{c}") for c in group], F.lit(True).alias(_HOT))
+    same = [df[c].eqNullSafe(keys[f"__sl_hk_{c}"]) for c in group]
+    marked = df.join(keys, reduce(and_, same), "left")
+    partial = salted_partial_count(marked, group, item, salt_factor, _identity(df, identity), salted=F.col(_HOT))
+    counts = desalted_count(partial, group, item)
     ranked = ranking.top_x_per_group(ranking.rank_items(counts, group, item), top_x)
     cols = [*group, ranking.RANK, item] + ([ranking.COUNT] if keep_count else [])
     return ranked.select(*cols)

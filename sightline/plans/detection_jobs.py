@@ -289,7 +289,7 @@ def detect_skewed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_skewed_keys_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot location ids found on a 10% sample of the survivors."""
-    return td.sampled_hot_locations(detections(spark, tables_dir))
+    return td.sampled_hot_locations(survivors(spark, tables_dir))
 
 
 def _split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -322,8 +322,8 @@ def desalted_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_items_skew_aware(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranking operator with hot-key salting; the same rows as ``top_items``."""
-    hot = td.sampled_hot_locations(detections(spark, tables_dir))
-    return skew.top_items_skew_aware(survivors(spark, tables_dir), [LOC], ITEM, hot=hot)
+    rows = survivors(spark, tables_dir)
+    return skew.top_items_skew_aware(rows, [LOC], ITEM, hot=td.sampled_hot_locations(rows))
 
 
 def hot_location_report(spark: SparkSession, tables_dir: str) -> DataFrame:

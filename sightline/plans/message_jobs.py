@@ -126,9 +126,9 @@ def location_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drill_down(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving detections by name, item and event date at every roll-up level."""
-    return reports.drill_down(
-        _named_serving(spark, tables_dir), ["geographical_location", "item_name", "event_date"]
-    )
+    counts = _serving(spark, tables_dir).groupBy("geographical_location_oid", "item_name", "event_date")
+    named = name_locations(counts.agg(F.count(F.lit(1)).alias("n")), locations(spark, tables_dir))
+    return reports.drill_down(named, ["geographical_location", "item_name", "event_date"])
 
 
 def latest_detections(spark: SparkSession, tables_dir: str) -> DataFrame:

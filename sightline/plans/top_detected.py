@@ -23,9 +23,11 @@ ITEM = "item_name"
 DEDUP_KEYS = ["detection_oid"]
 
 
-def load_detections(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def load_detections(
+    spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = True
+) -> DataFrame:
     """Detections in their declared schema, columns matched by name."""
-    return files.read_declared(spark, path, schemas.DETECTIONS, fmt)
+    return files.read_declared(spark, path, schemas.DETECTIONS, fmt, multi_line)
 
 
 def load_locations(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -82,7 +84,7 @@ def top_detected_by_geo_skewed(
     """
     ranking.check_top_x(top_x)
     survivors = detection_survivors(detections)
-    hot = sampled_hot_locations(detections, sample_fraction, skew_threshold, seed)
+    hot = sampled_hot_locations(survivors, sample_fraction, skew_threshold, seed)
     top = skew.top_items_skew_aware(
         survivors,
         [LOCATION_ID],
@@ -95,20 +97,13 @@ def top_detected_by_geo_skewed(
 
 
 def sampled_hot_locations(
-    detections: DataFrame,
+    survivors: DataFrame,
     fraction: float = skew.DEFAULT_SAMPLE_FRACTION,
     threshold: float = skew.DEFAULT_THRESHOLD,
     seed: int = skew.DEFAULT_SEED,
 ) -> DataFrame:
-    """Hot location ids from a sample of the survivors.
-
-    The sample is taken on the detection id before deduplication: all copies of a sampled id are
-    kept, so deduplicating the sample gives exactly the survivors of the sampled ids, each survivor
-    sampled with probability ``fraction``. Only the sampled tenth of the rows is shuffled.
-    """
-    sampled = skew.sample_rows(detections, fraction, seed, identity=DEDUP_KEYS)
-    freqs = skew.key_frequencies(detection_survivors(sampled), [LOCATION_ID])
-    return skew.detect_skewed_keys(freqs, threshold).select(LOCATION_ID)
+    """Hot location ids from a sample of deduplicated detections, chosen by detection id."""
+    return skew.hot_keys(survivors, [LOCATION_ID], fraction, threshold, seed, identity=DEDUP_KEYS)
 
 
 def top_detected_by_geo_daily(
@@ -181,13 +176,17 @@ def run_top_detected_by_geo(
     mode: str | None = None,
     top_x: int | None = ranking.DEFAULT_TOP_X,
     skew_aware: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read, rank, name and write; returns the written output read back."""
+    """Read, rank, name and write; returns the written output read back.
+
+    Turn ``multi_line`` off for large CSV files of detections without line breaks in their text.
+    """
     files.check_format(detections_format)
     files.check_format(output_format)
     files.check_mode(mode)
     ranking.check_top_x(top_x)
-    detections = load_detections(spark, detections_path, detections_format)
+    detections = load_detections(spark, detections_path, detections_format, multi_line)
     locations = load_locations(spark, locations_path)
     if skew_aware:
         result = top_detected_by_geo_skewed(detections, locations, top_x)

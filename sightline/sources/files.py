@@ -1,8 +1,9 @@
 """Reading and writing tables as Parquet, CSV or JSON Lines.
 
 Format names are case-insensitive and checked before any read or write. Writes default to the
-``overwrite`` save mode. CSV keeps leading and trailing spaces in both directions and reads an
-empty unquoted field as NULL.
+``overwrite`` save mode. CSV keeps leading and trailing spaces in both directions. Every field is
+written in quotes, since Spark would otherwise leave those spaces bare; empty text and NULL are both
+written as an empty field, and an empty field reads as NULL.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ _CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "multiLine": "true",
 }
 _CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -33,6 +33,7 @@ _CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "quoteAll": "true",
 }
 
 
@@ -57,8 +58,13 @@ def read_table(
     path: str,
     fmt: str = "parquet",
     schema: T.StructType | str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read a table. Without a schema, Parquet keeps its own, JSON is inferred and CSV is all text."""
+    """Read a table. Without a schema, Parquet keeps its own, JSON is inferred and CSV is all text.
+
+    A CSV file whose text may hold line breaks is read by one task. Where it has none, turn
+    ``multi_line`` off and Spark splits large files over many tasks.
+    """
     name = check_format(fmt)
     reader = spark.read
     if schema is not None:
@@ -66,7 +72,7 @@ def read_table(
     if name == "parquet":
         return reader.parquet(path)
     if name == "csv":
-        return reader.options(**_CSV_READ_OPTIONS).csv(path)
+        return reader.options(**_CSV_READ_OPTIONS, multiLine=multi_line).csv(path)
     return reader.json(path)
 
 
@@ -121,10 +127,10 @@ def _cast(df: DataFrame, field: T.StructField) -> Column:
 
 
 def read_declared(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", multi_line: bool = True
 ) -> DataFrame:
     """Read a table and conform it to a declared schema, matching columns by name."""
-    return cast_by_name(read_table(spark, path, fmt), schema)
+    return cast_by_name(read_table(spark, path, fmt, multi_line=multi_line), schema)
 
 
 def with_source_position(df: DataFrame, name: str = "__sl_pos") -> DataFrame:

@@ -117,3 +117,20 @@ def test_text_that_does_not_cast_fails_and_names_the_column(spark):
     bad = spark.createDataFrame([("7",), ("d-1",)], "detection_oid string")
     with pytest.raises(Exception, match="detection_oid"):
         files.cast_by_name(bad, schema).collect()
+
+
+def test_csv_quotes_outer_spaces_and_splits_plain_files(spark, scratch):
+    path = os.path.join(scratch, "csv")
+    rows = [(k, f" item {k} ") for k in range(2000)]
+    files.write_table(spark.createDataFrame(rows, "id int, name string").coalesce(1), path, "csv")
+    (part,) = [f for f in os.listdir(path) if f.endswith(".csv")]
+    with open(os.path.join(path, part)) as f:
+        assert f.readlines()[1] == '"0"," item 0 "\n'
+    size = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(size, "8k")
+    try:
+        plain = files.read_table(spark, path, "csv", multi_line=False)
+        assert plain.rdd.getNumPartitions() > 1 == files.read_table(spark, path, "csv").rdd.getNumPartitions()
+        assert sorted((int(r.id), r.name) for r in plain.collect()) == rows
+    finally:
+        spark.conf.unset(size)

@@ -86,3 +86,16 @@ def test_skew_aware_ranking_equals_plain_ranking(spark, seed, salts, fraction):
         df, LOC, "item_name", 10, sample_fraction=fraction, salt_factor=salts, seed=seed
     )
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, salted.collect()), key=repr)
+
+
+def test_skew_aware_ranking_is_one_lazy_plan(spark):
+    rows = detections(spark, _skewed_rows())
+    context = spark.sparkContext
+    context.setJobGroup("skew-aware plan", "")
+    try:
+        top = skew.top_items_skew_aware(rows, LOC, "item_name")
+        assert not context.statusTracker().getJobIdsForGroup("skew-aware plan")
+        assert top.count() > 0
+        assert context.statusTracker().getJobIdsForGroup("skew-aware plan")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
