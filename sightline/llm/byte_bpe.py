@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.textarrays import ranges, slices, text_bytes
+from sightline.llm.textarrays import ranges, share, shared_value, slices, text_bytes
 
 #: The published split pattern of the .tiktoken rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -132,7 +132,7 @@ def _encoder(shared):
     """A function over (row, text) batches that replaces the text by its token ids."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, split = Encoder(shared.value), regex.compile(SPLIT_PATTERN)
+        encoder, split = Encoder(shared_value(shared)), regex.compile(SPLIT_PATTERN)
         codes: dict[str, int] = {}
         tokens, starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
         for batch in batches:
@@ -166,14 +166,14 @@ def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others).alias("row"), "text")
     schema = rows.select("row", F.array().cast("array<int>").alias("tokens")).schema
-    return rows.mapInArrow(_encoder(docs.sparkSession.sparkContext.broadcast(ranks)), schema)
+    return rows.mapInArrow(_encoder(share(docs.sparkSession, ranks)), schema)
 
 
 def _decoder(shared):
     """A function over (row, tokens) batches that appends the bytes that the tokens stand for."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_rank = {rank: token for token, rank in shared.value.tokens.items()}
+        by_rank = {rank: token for token, rank in shared_value(shared).tokens.items()}
         pieces = [by_rank.get(k, b"") for k in range(max(by_rank) + 1)]
         data = np.frombuffer(b"".join(pieces), np.uint8)
         lengths = np.array([len(p) for p in pieces])
@@ -194,7 +194,7 @@ def _decoder(shared):
 def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """``encoded`` (row, tokens) with the binary column ``decoded``; no tokens give no bytes."""
     schema = encoded.select("*", F.lit(b"").cast("binary").alias("decoded")).schema
-    return encoded.mapInArrow(_decoder(encoded.sparkSession.sparkContext.broadcast(ranks)), schema)
+    return encoded.mapInArrow(_decoder(share(encoded.sparkSession, ranks)), schema)
 
 
 def token_digests(docs: DataFrame, ranks: Ranks) -> DataFrame:

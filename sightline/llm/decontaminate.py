@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.llm.textarrays import PUNCTUATION, WordHasher, chain64, slices, text_bytes
+from sightline.llm.textarrays import PUNCTUATION, WordHasher, chain64, share, shared_value, slices, text_bytes
 
 WINDOW_WORDS = 10
 #: Benchmark words per automaton; a larger benchmark is split over several, applied in turn.
@@ -178,7 +178,7 @@ def _marker(automaton, text: str, keep: list[str]):
     """A function over Arrow batches that adds a document's hits to those found before."""
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner, hasher = automaton.value, WordHasher(PUNCTUATION)
+        scanner, hasher = shared_value(automaton), WordHasher(PUNCTUATION)
         for batch in batches:
             row = batch.column(0)
             data, offsets = text_bytes(pc.struct_field(row, text))
@@ -241,7 +241,7 @@ def find_benchmark_windows(
     for k, automaton in enumerate(automata):
         names = kept if k == len(automata) - 1 else docs.columns
         row = T.StructType([T.StructField(c, docs.schema[c].dataType) for c in names])
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+        shared = share(docs.sparkSession, automaton)
         schema = T.StructType([T.StructField("row", row), T.StructField("found", _FOUND)])
         out = out.mapInArrow(_marker(shared, text, names), schema)
     return out

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.textarrays import slices, text_bytes
+from sightline.llm.textarrays import share, shared_value, slices, text_bytes
 
 UNDETERMINED = "und"
 #: Labelled documents to learn from at most (about), and passages of each.
@@ -127,7 +127,7 @@ def _scorer(shared):
     """A function over (row, text, has_letter) batches that adds language, score and confidence."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: LanguageModel = shared.value
+        model: LanguageModel = shared_value(shared)
         width = len(model.languages)
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
@@ -178,6 +178,6 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     known. Only the text enters a prediction.
     """
     model = train(sample_passages(labelled))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.col("text").rlike(r"\p{L}").alias("has_letter"))
     return rows.mapInArrow(_scorer(shared), "doc_id bigint, lang_pred string, score double, confident boolean")

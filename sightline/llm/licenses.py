@@ -33,7 +33,10 @@ EQUIVALENT_SPELLINGS = (
     ),
 )
 
-_COPYRIGHT_LINE = r"(?m)^\W*(?:(?:copyright|\(c\)|©)\W*(?:\(c\)|©|\d{4}).*|all rights reserved\W*)$"
+# Within one line throughout: a match that runs on over blank lines would start anew at each of them.
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\w\r\n]*(?:(?:copyright|\(c\)|©)[^\w\r\n]*(?:\(c\)|©|\d{4}).*|all rights reserved[^\w\r\n]*)$"
+)
 
 _PERMISSION = (
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"

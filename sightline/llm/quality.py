@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.llm.textarrays import PUNCTUATION, WHITE_SPACE, WordHasher, Words, mix64, slices, text_bytes
+from sightline.llm.textarrays import (
+    PUNCTUATION,
+    WHITE_SPACE,
+    WordHasher,
+    Words,
+    mix64,
+    share,
+    shared_value,
+    slices,
+    text_bytes,
+)
 
 #: About how many labelled documents, and documents of the pool, are used for training at most.
 LABELLED_SAMPLE = 8000
@@ -284,7 +294,7 @@ def _scorer(shared, keep: list[str]):
     """A function over batches of struct ``row`` that adds the scores of both views and the decision."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: QualityModel | None = shared.value
+        model: QualityModel | None = shared_value(shared)
         hasher, classes = WordHasher(WHITE_SPACE), _byte_classes()
         for batch in batches:
             row = batch.column(0)
@@ -339,7 +349,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, keep: Sequence[str] | No
     schema = T.StructType([T.StructField("row", row)])
     for c in ("text_score", "metadata_score", "quality_score"):
         schema = schema.add(c, T.DoubleType())
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return rows.mapInArrow(_scorer(shared, names), schema.add("keep", T.BooleanType()))
 

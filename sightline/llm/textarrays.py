@@ -7,11 +7,14 @@ consecutive words are computed for the whole buffer at once, without a Python lo
 from __future__ import annotations
 
 import hashlib
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Everything in ASCII but digits and letters.
@@ -30,6 +33,16 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value with the classes it needs, so that workers can read it without this package."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def shared_value(shared: Broadcast) -> object:
+    """What ``share`` was given."""
+    return pickle.loads(shared.value)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the offsets of its rows; NULL counts as empty."""
     filled = column.cast(pa.large_binary()).fill_null(b"")

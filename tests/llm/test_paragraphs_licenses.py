@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 import pyspark
 
@@ -104,3 +105,12 @@ def test_pipeline_stages_fit_together(spark, data_root):
     assert out.columns == ["doc_id", "lang", "source", "n_chars", "tokens", "decoded_sha256"]
     n = out.count()
     assert 0.5 * spark.read.parquet(f"{tables}/documents.parquet").count() < n == out.select("doc_id").distinct().count()
+
+
+def test_a_million_blank_lines_take_no_time(spark):
+    text = "\n" * 1_000_000 + dict(KNOWN_LICENSES)["MIT"].replace("\n", "\n\n") + " \n" * 1_000_000
+    docs = spark.createDataFrame([(1, text), (2, "." * 1_000_000)], "doc_id long, text string")
+    known = spark.createDataFrame(known_licenses(), "license_id string, text string")
+    started = time.monotonic()
+    assert {r.doc_id: r.license_id for r in match_licenses(docs, known).collect()} == {1: "MIT", 2: None}
+    assert time.monotonic() - started < 60
