@@ -17,7 +17,9 @@ keeps later filters from pulling the parse back into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Detection fields in a payload and their SQL types.
@@ -42,8 +44,13 @@ _END = "#end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """``df`` plus the five detection fields (NULL unless valid), ``reason`` and ``is_valid``."""
+def parse_payload(
+    df: DataFrame, payload: str = "payload", stand_ins: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``df`` plus the five detection fields (NULL unless valid), ``reason`` and ``is_valid``.
+
+    ``stand_ins`` names, for a detection field that is absent or null, another field to take instead.
+    """
     names = [n for n, _ in PAYLOAD_FIELDS]
     closed = F.concat(F.lit("["), F.col(payload), F.lit(f',"{_END}"]'))
     parsed = df.withColumn(f"{_P}v", F.try_parse_json(closed))
@@ -53,6 +60,14 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     entries = F.from_json(marked, "array<map<string,variant>>", _STRICT)
     parsed = parsed.withColumn(f"{_P}m", F.when(v.isNull() & opens, entries))
     m = F.col(f"{_P}m")
+
+    def field(name: str) -> Column:
+        return F.coalesce(F.try_variant_get(v, f"$[0].{name}", "variant"), F.get(m, F.lit(0))[name])
+
+    def value(name: str) -> Column:
+        own, other = field(name), (stand_ins or {}).get(name)
+        return own if other is None else F.when(own.isNull() | F.is_variant_null(own), field(other)).otherwise(own)
+
     whole = F.coalesce((F.size(m) == 2) & F.get(m, F.lit(1))[_END].isNotNull(), F.lit(False))
     fields = parsed.select(
         "*",
@@ -63,10 +78,7 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
             & F.try_variant_get(v, "$[2]", "variant").isNull()
             & opens
         ).alias(f"{_P}object"),
-        *[
-            F.coalesce(F.try_variant_get(v, f"$[0].{n}", "variant"), F.get(m, F.lit(0))[n]).alias(f"{_P}f_{n}")
-            for n in names
-        ],
+        *[value(n).alias(f"{_P}f_{n}") for n in names],
     )
     typed = fields.select(
         "*",

@@ -110,6 +110,7 @@ _SCAN_SCHEMA = T.StructType(
         T.StructField("detection_oid", T.LongType()),
         T.StructField("event_s", T.LongType()),
         T.StructField("publish_us", T.LongType()),
+        T.StructField("copies", T.LongType()),
         T.StructField("local_max_s", T.LongType()),
         T.StructField("part", T.IntegerType()),
         T.StructField("is_summary", T.BooleanType()),
@@ -144,6 +145,7 @@ def _scan_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "detection_oid": pd.array([None], dtype="Int64"),
                 "event_s": pd.array([None], dtype="Int64"),
                 "publish_us": pd.array([None], dtype="Int64"),
+                "copies": pd.array([None], dtype="Int64"),
                 "local_max_s": pd.array([running], dtype="Int64"),
                 "part": pd.array([part], dtype="Int32"),
                 "is_summary": [True],
@@ -156,22 +158,22 @@ def late_arrivals(valid: DataFrame, limit_seconds: int = LAG_LIMIT_SECONDS) -> D
     event time among valid rows strictly before them in (publish_time, message_id,
     delivery_attempt) order; exact copies are not before each other.
 
-    Plan: collapse exact copies; range-partition by the order and sort each partition; one pass per
-    partition yields each row's running maximum and the partition's maximum; the result is
-    checkpointed so both uses see the same partitions; maxima of earlier partitions (one row per
-    partition) are combined with a small window and broadcast back; late messages are joined to
-    their copies.
+    Plan: collapse exact copies into one row with their number; range-partition by the order and sort
+    each partition; one pass per partition yields each row's running maximum and the partition's
+    maximum; the result is checkpointed so both uses see the same partitions; maxima of earlier
+    partitions (one row per partition) are combined with a small window and broadcast back; late
+    messages are repeated as often as they were delivered.
     """
     # Ship the partition scan with the task instead of importing this package on the workers.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     order = ["publish_us", "message_id", "delivery_attempt"]
-    distinct = valid.select(
+    distinct = valid.groupBy(
         "message_id",
         "delivery_attempt",
         "detection_oid",
         timestamp_to_epoch("event_time").alias("event_s"),
         F.unix_micros("publish_time").alias("publish_us"),
-    ).distinct()
+    ).agg(F.count(F.lit(1)).alias("copies"))
     ranged = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
     scanned = ranged.mapInPandas(_scan_partition, _SCAN_SCHEMA).checkpoint()
     summaries = scanned.where(F.col("is_summary")).select("part", F.col("local_max_s").alias("pmax"))
@@ -182,20 +184,13 @@ def late_arrivals(valid: DataFrame, limit_seconds: int = LAG_LIMIT_SECONDS) -> D
     # One row per partition of the scan: bounded by the partition count.
     rows = scanned.where(~F.col("is_summary")).join(F.broadcast(prior), "part")
     max_seen = F.greatest(F.col("prior_max_s"), F.col("local_max_s"))
-    late = (
-        rows.withColumn("max_seen_s", max_seen)
-        .where(F.col("max_seen_s") - F.col("event_s") > limit_seconds)
-        .select("message_id", "delivery_attempt", "max_seen_s")
-    )
-    copies = valid.select(
-        "message_id", "delivery_attempt", "detection_oid", "event_time", "publish_time"
-    )
-    return copies.join(late, ["message_id", "delivery_attempt"]).select(
+    late = rows.withColumn("max_seen_s", max_seen).where(F.col("max_seen_s") - F.col("event_s") > limit_seconds)
+    return late.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
         "message_id",
         "delivery_attempt",
         "detection_oid",
-        "event_time",
-        "publish_time",
+        F.timestamp_seconds("event_s").alias("event_time"),
+        F.timestamp_micros("publish_us").alias("publish_time"),
         F.timestamp_seconds("max_seen_s").alias("max_seen"),
-        (F.col("max_seen_s") - timestamp_to_epoch("event_time")).alias("behind_seconds"),
+        (F.col("max_seen_s") - F.col("event_s")).alias("behind_seconds"),
     )

@@ -102,9 +102,8 @@ class LayerPaths:
 # --- building the layers as DataFrames --------------------------------------------------------
 
 
-def raw_layer(messages: DataFrame) -> DataFrame:
-    """Every message row with parsed fields, validity, duplicate flag and ingest date."""
-    parsed = msg.parse_messages(messages)
+def flagged_raw(parsed: DataFrame) -> DataFrame:
+    """Every parsed message row with its duplicate flag and ingest date."""
     flagged = msg.flag_first_deliveries(parsed)
     return flagged.withColumn("ingest_date", msg.ingest_date()).select(*RAW_COLUMNS)
 
@@ -157,11 +156,21 @@ def read_layer(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 # --- jobs -------------------------------------------------------------------------------------
 
 
+def land_raw(spark: SparkSession, messages: DataFrame, path: str) -> None:
+    """Build and write the raw layer. Flagging reads the rows twice, so they are parsed into a staging
+    table first."""
+    staging = workspace.new_folder(spark, "parsed")
+    parsed = msg.parse_messages(messages.select(*msg.MESSAGE_COLUMNS, "payload")).drop("reason")
+    files.write_table(parsed, staging)
+    write_raw(flagged_raw(spark.read.schema(parsed.schema).parquet(staging)), path)
+    workspace.remove_own_folder(spark, staging)
+
+
 def refresh_layers(
     spark: SparkSession, messages: DataFrame, locations: DataFrame, paths: LayerPaths
 ) -> DataFrame:
     """Build all three layers from ``messages``; returns the serving layer read back."""
-    write_raw(raw_layer(messages), paths.raw)
+    land_raw(spark, messages, paths.raw)
     raw = read_layer(spark, paths.raw, RAW_COLUMNS)
     write_processed(processed_layer(raw, locations), paths.processed)
     processed = read_layer(spark, paths.processed, PROCESSED_COLUMNS)
@@ -241,11 +250,16 @@ def append_increment(
     Every step derives from what the layers hold, so an increment that failed half-way is
     completed by applying it again.
     """
+    parsed = msg.parse_messages(increment.select(*msg.MESSAGE_COLUMNS, "payload"))
+    return append_parsed(spark, parsed, locations, paths)
+
+
+def append_parsed(spark: SparkSession, parsed: DataFrame, locations: DataFrame, paths: LayerPaths) -> DataFrame:
+    """``append_increment`` for messages that have been parsed already."""
     staging = workspace.new_folder(spark, "increment")
     raw = read_layer(spark, paths.raw, RAW_COLUMNS)
     processed = read_layer(spark, paths.processed, PROCESSED_COLUMNS)
 
-    parsed = msg.parse_messages(increment.select(*msg.MESSAGE_COLUMNS, "payload"))
     files.write_table(parsed.drop("reason"), f"{staging}/parsed")
     delivered = spark.read.parquet(f"{staging}/parsed")
     ids = delivered.where(F.col("is_valid")).select("detection_oid").distinct()
@@ -273,8 +287,10 @@ def append_increment(
 
     reflagged = _of_dates(raw, superseded.select(F.col("ingest_date").alias("__sl_date")).distinct(), "ingest_date")
     write_raw(_mark_superseded(reflagged, superseded), paths.raw)
-    landed = read_layer(spark, paths.raw, RAW_COLUMNS).select(*_DELIVERY)
-    write_raw(new.join(landed, _DELIVERY, "left_anti").select(*RAW_COLUMNS), paths.raw, mode="append")
+    # A delivery that was rejected once may come back mended, as a valid row beside the first.
+    kind = [*_DELIVERY, "is_valid"]
+    landed = read_layer(spark, paths.raw, RAW_COLUMNS).select(*kind)
+    write_raw(new.join(landed, kind, "left_anti").select(*RAW_COLUMNS), paths.raw, mode="append")
 
     kept = _mark_superseded(_of_dates(processed, touched, "event_date"), superseded)
     files.write_table(kept.unionByName(processed_layer(new, locations)), f"{staging}/processed")

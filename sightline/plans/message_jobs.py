@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sightline import schemas
 from sightline.operators import messages as msg
 from sightline.operators import reports
-from sightline.plans import layers
+from sightline.plans import dead_letters, layers
 from sightline.plans.top_detected import load_locations, name_locations
 from sightline.sources import files, workspace
 
@@ -65,7 +65,7 @@ def build_layers(spark: SparkSession, tables_dir: str) -> tuple[layers.LayerPath
 def raw_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message row with parsed fields and validity and duplicate flags, by ingest date."""
     paths = layers.LayerPaths(workspace.new_folder(spark, "layers"))
-    layers.write_raw(layers.raw_layer(messages(spark, tables_dir)), paths.raw)
+    layers.land_raw(spark, messages(spark, tables_dir), paths.raw)
     return layers.read_layer(spark, paths.raw, layers.RAW_COLUMNS)
 
 
@@ -104,6 +104,17 @@ def retention_tiers(
     return tiers
 
 
+def dead_letter_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mend rejected messages whose fault is understood and add their detections to the layers.
+
+    Returns the serving rows of the detections that only such messages carried.
+    """
+    paths, _ = build_layers(spark, tables_dir)
+    rejected = msg.dead_letters(msg.parse_messages(messages(spark, tables_dir)))
+    letters = workspace.new_folder(spark, "dead_letters")
+    return dead_letters.recover(spark, rejected, locations(spark, tables_dir), paths, letters)
+
+
 # --- dashboard queries over the serving rows --------------------------------------------------
 
 
@@ -151,14 +162,14 @@ def lag_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split messages into valid and rejected tables, then summarise rows per reason."""
-    parsed = msg.parse_messages(messages(spark, tables_dir))
+    """Split messages into valid and rejected tables, then summarise rows per reason.
+
+    Both tables come from one write, and so from one parse, as the two partitions of a folder.
+    """
+    parsed = msg.with_event_time(msg.parse_messages(messages(spark, tables_dir)).drop("attributes"))
     out = workspace.new_folder(spark, "dead_letter_split")
-    files.write_table(msg.valid_messages(parsed), f"{out}/valid")
-    files.write_table(msg.dead_letters(parsed), f"{out}/rejected")
-    valid = spark.read.parquet(f"{out}/valid").select("message_id", F.lit(msg.VALID_REASON).alias("reason"))
-    rejected = spark.read.parquet(f"{out}/rejected").select("message_id", "reason")
-    return reports.rejection_summary(valid.unionByName(rejected))
+    files.write_table(parsed, out, partition_by=["is_valid"])
+    return reports.rejection_summary(spark.read.schema("message_id bigint, reason string").parquet(out))
 
 
 def message_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -233,3 +233,38 @@ STREAM_RAW_LAYER_SQL = f"""
 SELECT message_id, publish_time, delivery_attempt, detection_oid, is_valid, is_duplicate, ingest_date
 FROM ({RAW_LAYER_SQL})
 """
+
+# Rejected payloads with the two known faults mended: an object alone in an array, and an event time
+# that came as ``timestamp``. Detections that a valid message carries are left out.
+RECOVERED_DETECTIONS_SQL = f"""
+WITH {PARSED.strip()},
+unpacked AS (
+  SELECT message_id, publish_time, delivery_attempt,
+         CASE WHEN json_type(payload) = 'ARRAY' AND json_array_length(payload) = 1
+              THEN CAST(json_extract(payload, '$[0]') AS VARCHAR) ELSE payload END AS payload
+  FROM parsed WHERE NOT is_valid AND json_valid(payload)
+),
+mended AS (
+  SELECT message_id, publish_time, delivery_attempt,
+         CASE WHEN json_type(payload) = 'OBJECT' AND {_missing("timestamp_detected")} AND NOT {_missing("timestamp")}
+              THEN CAST(json_merge_patch(payload, json_object('timestamp_detected', json_extract(payload, '$.timestamp'))) AS VARCHAR)
+              ELSE payload END AS payload
+  FROM unpacked
+),
+fields AS (
+  SELECT message_id, publish_time, delivery_attempt,
+         CAST(json_extract_string(payload, '$.geographical_location_oid') AS BIGINT) AS geographical_location_oid,
+         CAST(json_extract_string(payload, '$.video_camera_oid') AS BIGINT) AS video_camera_oid,
+         CAST(json_extract_string(payload, '$.detection_oid') AS BIGINT) AS detection_oid,
+         json_extract_string(payload, '$.item_name') AS item_name,
+         CAST(json_extract_string(payload, '$.timestamp_detected') AS BIGINT) AS timestamp_detected
+  FROM (SELECT *, {_REASON} AS reason FROM mended) WHERE reason = 'valid'
+)
+SELECT detection_oid, geographical_location_oid, video_camera_oid, item_name, timestamp_detected,
+       make_timestamp(timestamp_detected * 1000000) AS event_time,
+       CAST(make_timestamp(timestamp_detected * 1000000) AS DATE) AS event_date,
+       CASE WHEN l.matched THEN l.name ELSE 'Unknown' END AS geographical_location, message_id, publish_time
+FROM fields f LEFT JOIN names l ON f.geographical_location_oid = l.name_oid
+WHERE detection_oid NOT IN (SELECT detection_oid FROM valid)
+QUALIFY row_number() OVER (PARTITION BY detection_oid ORDER BY publish_time, message_id, delivery_attempt) = 1
+"""

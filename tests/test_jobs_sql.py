@@ -72,6 +72,7 @@ MESSAGE_CASES = [
     (mj.dead_letter_summary, msql.REJECTIONS_BY_REASON_SQL),
     (mj.message_redeliveries, msql.DELIVERIES_PER_DETECTION_SQL),
     (mj.late_arrivals, msql.LATE_ARRIVALS_SQL),
+    (mj.dead_letter_recovery, msql.RECOVERED_DETECTIONS_SQL),
 ]
 
 STREAM_CASES = [

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline import schemas
-from sightline.plans import layers
+from sightline.operators import messages as msg
+from sightline.plans import dead_letters, layers
 from tests.helpers import locations
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -209,3 +210,32 @@ def test_names_are_completed_after_a_failure(spark, scratch, monkeypatch):
     assert changed == {(1, "North", "N"), (2, "Unknown", "South")}
     names = {r[0] for r in layers.read_layer(spark, paths.serving, ["geographical_location"]).collect()}
     assert names == {"N", "South"}
+
+
+def test_recovered_messages_join_the_layers_for_good(spark, scratch):
+    # Made-up payloads with known and unknown faults.
+    ts = int(T0.timestamp())
+    late = lambda text: text.replace("timestamp_detected", "timestamp")
+    rows = [
+        *_base_rows(),
+        (11, 9, 1, "[" + _payload(2001, 1, "van", ts) + "]"),
+        (12, 10, 1, late(_payload(2001, 2, "bus", ts))),
+        (13, 11, 1, "[" + late(_payload(2002, 2, "bus", ts + 9)) + "]"),
+        (14, 0, 1, "[" + _payload(1001, 2, "bus", ts) + "]"),
+        (15, 12, 1, "[" + _payload(2003, 1, "van", ts) + "," + _payload(2004, 1, "van", ts) + "]"),
+        (16, 13, 1, late(_payload(2005, 1, "van", "7"))),
+    ]
+    paths, locs = layers.LayerPaths(os.path.join(scratch, "layers")), locations(spark, [(1, "North"), (2, "South")])
+    messages = _messages(spark, rows)
+    before = sorted(map(repr, layers.refresh_layers(spark, messages, locs, paths).collect()))
+    rejected = msg.dead_letters(msg.parse_messages(messages))
+    left = os.path.join(scratch, "letters")
+    recovered = dead_letters.recover(spark, rejected, locs, paths, left).collect()
+    assert sorted((r.detection_oid, r.message_id, r.geographical_location) for r in recovered) == [(2001, 11, "North"), (2002, 13, "South")]
+    assert {r.message_id for r in spark.read.parquet(left).collect()} == {3, 15, 16}
+    serving = lambda: sorted(map(repr, layers.read_layer(spark, paths.serving, layers.SERVING_COLUMNS).collect()))
+    after = serving()
+    assert after == sorted(before + [repr(r) for r in recovered])
+    assert dead_letters.recover(spark, rejected, locs, paths, left).collect() == [] and serving() == after
+    layers.replay_raw(spark, paths, locs, T0.date(), T0.date() + dt.timedelta(days=9))
+    assert serving() == after and layers.rows_per_date(spark, paths).where("NOT replayable").isEmpty()
