@@ -1,9 +1,10 @@
-"""Near-duplicate paragraphs: candidates by MinHash banding, links by their exact Jaccard similarity.
+"""Near-duplicate passages: candidates by MinHash banding, links by their exact Jaccard similarity.
 
-A paragraph is a line. Paragraphs with the same word shingles are copies and count as one set. A set's
+Lines are cut into passages where their own words say so, so that a text repeated inside two unlike lines
+is cut alike in both. Passages with the same word shingles are copies and count as one set. A set's
 MinHash signature is cut into bands, and sets that agree in a band belong to one block. Within a block,
 every set is joined to all that are similar enough, so dissimilar neighbours hide no pair. Of each
-group, the paragraph of the smallest document stays.
+group, the passage of the smallest document stays.
 """
 
 from __future__ import annotations
@@ -17,13 +18,17 @@ from pyspark.sql import functions as F
 
 from sightline.llm.components import Scratch, connected_components
 from sightline.llm.ngram_join import linked_components
-from sightline.llm.textarrays import mix64, ranges, shingle_sets
+from sightline.llm.textarrays import WHITE_SPACE, WordHasher, chain64, mix64, ranges, shingle_sets, slices, text_bytes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Chance at least with which two paragraphs of just that similarity share a band.
+#: Chance at least with which two passages of just that similarity share a band.
 RECALL = 0.99
-_BAND_ROWS = 5
+#: A line is cut before a word whose hash is the least among this many words on either side. Passages
+#: have twice as many words on average, so a repeated text of 50 words nearly always holds a whole one.
+CUT_WORDS = 6
+#: Few rows need few bands; what meets by chance is told apart by the exact comparison.
+_BAND_ROWS = 2
 #: Shingles hashed at once (about), so that they stay in the processor's cache.
 _STEP = 1 << 15
 
@@ -35,14 +40,60 @@ def band_count(similarity: float, rows: int = _BAND_ROWS, recall: float = RECALL
 
 #: A set's first place, another place of it, a set with a band's key, and two sets that share a band.
 _FIRST, _COPY, _MEET, _LINK = range(4)
-_EVENTS = "key bigint, kind tinyint, id bigint, other bigint, line int"
+#: For places, ``id`` is the document and ``other`` the number of shingles.
+_EVENTS = "key bigint, kind tinyint, id bigint, other bigint, start int, end int"
 
 
-def _events(kind: int, key: np.ndarray, ids: np.ndarray, other=None, line=None) -> pa.RecordBatch:
+def _events(kind: int, key: np.ndarray, ids: np.ndarray, other=None, start=None, end=None) -> pa.RecordBatch:
     other = np.zeros(len(key), np.int64) if other is None else other
-    line = np.zeros(len(key), np.int32) if line is None else line
-    columns = [key.view(np.int64), np.full(len(key), kind, np.int8), ids.view(np.int64), other.view(np.int64), line]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "kind", "id", "other", "line"])
+    start, end = (np.zeros(len(key), np.int32) if c is None else c.astype(np.int32) for c in (start, end))
+    columns = [key.view(np.int64), np.full(len(key), kind, np.int8), ids.view(np.int64), other.view(np.int64), start, end]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "kind", "id", "other", "start", "end"])
+
+
+def _begins(hashes: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+    """Which words begin a passage; ``fresh`` marks the first word of each line."""
+    begins = np.zeros(len(hashes), np.bool_)
+    pairs = chain64(hashes, 2)
+    first = np.flatnonzero(fresh)
+    sizes = np.diff(np.r_[first, len(hashes)])
+    after = np.arange(len(hashes)) - np.repeat(first, sizes)
+    inner = (after >= CUT_WORDS) & (np.repeat(sizes, sizes) - after > CUT_WORDS + 1)
+    begins[: len(pairs)] = inner[: len(pairs)]
+    for k in range(1, CUT_WORDS + 1):
+        begins[k : len(pairs)] &= pairs[k:] < pairs[:-k]
+        begins[: max(len(pairs) - k, 0)] &= pairs[:-k] <= pairs[k:]
+    return begins | fresh
+
+
+def passages(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The passages of a text column, their rows, and the UTF-8 bytes where they start and end in the row.
+
+    A passage takes the white space behind it along, so a row's passages are its whole text. Rows without
+    words have none.
+    """
+    data, offsets = text_bytes(column)
+    hasher, rows, starts = WordHasher(WHITE_SPACE), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for lo, hi in slices(offsets):
+        words = hasher.words(data, offsets[lo : hi + 1])
+        breaks = np.flatnonzero(data[offsets[lo] : offsets[hi]] == 10) + offsets[lo]
+        line = np.searchsorted(breaks, words.start)
+        head = _heads(words.doc)
+        begins = _begins(words.hash, head | _heads(line))
+        rows.append(words.doc[begins] + lo)
+        starts.append(np.where(head, offsets[:-1][words.doc + lo], words.start)[begins])
+    row, start = np.concatenate(rows), np.concatenate(starts)
+    edges = np.r_[start, offsets[-1]].astype(np.int64)
+    texts = pa.Array.from_buffers(pa.large_string(), len(row), [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return texts, row, start - offsets[row], np.minimum(edges[1:], offsets[row + 1]) - offsets[row]
+
+
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text) to (doc_id, start, text) for each passage."""
+    for batch in batches:
+        texts, row, start, _ = passages(batch.column(1))
+        columns = [batch.column(0).take(pa.array(row)), pa.array(start.astype(np.int32)), texts.cast(pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "text"])
 
 
 def _heads(keys: np.ndarray) -> np.ndarray:
@@ -80,20 +131,19 @@ def _band_keys(values: np.ndarray, offsets: np.ndarray, bands: int) -> np.ndarra
 
 
 def _signer(bands: int):
-    """(doc_id, line, text) to the places of each set, and to the sets and links of each band."""
+    """(doc_id, text) to the places of each set, and to the sets and links of each band."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, offsets = shingle_sets(batch.column(2), SHINGLE_WORDS)
-            filled = np.flatnonzero(np.diff(offsets))
-            if not len(filled):
+            texts, row, start, end = passages(batch.column(1))
+            if not len(row):
                 continue
-            sizes = np.diff(offsets)[filled]
-            sets = mix64(np.add.reduceat(mix64(values), offsets[filled]) + sizes.astype(np.uint64))
-            doc, line = (batch.column(k).to_numpy()[filled] for k in (0, 1))
-            yield _events(_COPY, sets, doc, sizes, line)
+            values, offsets = shingle_sets(texts, SHINGLE_WORDS)
+            sizes = np.diff(offsets)
+            sets = mix64(np.add.reduceat(mix64(values), offsets[:-1]) + sizes.astype(np.uint64))
+            yield _events(_COPY, sets, batch.column(0).to_numpy()[row], sizes, start, end)
             sets, once = np.unique(sets, return_index=True)
-            values = values[ranges(offsets[filled[once]], sizes[once])]
+            values = values[ranges(offsets[once], sizes[once])]
             keys = _band_keys(values, np.r_[0, np.cumsum(sizes[once])], bands)
             yield from _stars(keys.ravel(), np.tile(sets, bands))
 
@@ -107,47 +157,57 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = batch.column(1).to_numpy()
         yield batch.filter(pa.array(kind == _LINK))
         for k, parts in kept.items():
-            parts.append([batch.column(c).to_numpy()[kind == k] for c in (0, 2, 3, 4)])
+            parts.append([batch.column(c).to_numpy()[kind == k] for c in ((0, 2) if k == _MEET else (0, 2, 3, 4, 5))])
     if not kept[_MEET]:
         return
-    keys, sets = (np.concatenate([p[c] for p in kept[_MEET]]).view(np.uint64) for c in (0, 1))
+    keys, sets = (np.concatenate(c).view(np.uint64) for c in zip(*kept.pop(_MEET), strict=True))
     yield list(_stars(keys, sets))[1]
-    sets, doc, size, line = (np.concatenate(c) for c in zip(*kept[_COPY], strict=True))
-    order = np.lexsort((line, doc, sets))
+    sets, doc, size, start, end = (np.concatenate(c) for c in zip(*kept.pop(_COPY), strict=True))
+    order = np.lexsort((start, doc, sets))
     first = _heads(sets[order])
     for kind, some in ((_FIRST, order[first]), (_COPY, order[~first])):
-        yield _events(kind, sets[some], doc[some], size[some], line[some])
+        yield _events(kind, sets[some], doc[some], size[some], start[some], end[some])
 
 
-def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, kept_doc_id, kept_line) for every paragraph that repeats an earlier one.
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, start, end, kept_doc_id, kept_start) for every passage that repeats an earlier one.
 
-    ``docs`` has doc_id and text. Lines count from 0. Shingles have five words; a shorter paragraph is
-    one shingle, and blank ones, NULL texts and rows without id have no repeats.
+    ``docs`` has doc_id and text. Places count the bytes of the text in UTF-8, from 0, end exclusive.
+    Shingles have five words; a shorter passage is one shingle. NULL and blank texts and rows without id
+    have no repeats, and rows that repeat both id and text count as one.
     """
     scratch = Scratch(docs.sparkSession, "paragraphs")
-    lines = docs.filter("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text")
-    )
-    signed = lines.mapInArrow(_signer(band_count(SIMILARITY)), _EVENTS)
+    texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    signed = texts.mapInArrow(_signer(band_count(SIMILARITY)), _EVENTS)
     events = scratch.keep(signed.repartition("key").mapInArrow(_meet, _EVENTS))
     blocks = connected_components(events.filter(F.col("kind") == _LINK).select("id", "other"), scratch)
-    firsts = events.filter(F.col("kind") == _FIRST).select(
-        F.col("key").alias("node"), F.struct(F.col("id").alias("doc_id"), "line").alias("place"), F.col("other").alias("n")
-    )
+    place = F.struct(F.col("id").alias("doc_id"), "start", "end").alias("place")
+    firsts = events.filter(F.col("kind") == _FIRST).select(F.col("key").alias("node"), place, F.col("other").alias("n"))
     placed = blocks.withColumnRenamed("component", "block").join(firsts, "node")
     totals = placed.groupBy("block").agg(F.sum("n").alias("total"))
-    wanted = placed.join(totals, "block").select("place.*", "node", "n", "block", "total")
-    members = lines.join(wanted, ["doc_id", "line"]).select(F.col("node").alias("doc_id"), "text", "n", "block", "total")
+    wanted = placed.join(totals, "block").select("place.doc_id", "place.start", "node", "n", "block", "total")
+    cut = texts.mapInArrow(_cut, "doc_id bigint, start int, text string")
+    members = cut.join(wanted, ["doc_id", "start"]).select(F.col("node").alias("doc_id"), "text", "n", "block", "total")
     parts = linked_components(members, scratch, SHINGLE_WORDS, round(100 * SIMILARITY))
     grouped = parts.join(firsts, "node")
     heads = grouped.groupBy("component").agg(F.min("place").alias("kept"))
     moved = scratch.keep(grouped.join(heads, "component").select("node", "place", "kept"))
-    copies = events.filter(F.col("kind") == _COPY).select(
-        F.col("key").alias("node"), F.struct(F.col("id").alias("doc_id"), "line").alias("place")
-    )
+    copies = events.filter(F.col("kind") == _COPY).select(F.col("key").alias("node"), place)
     again = copies.join(firsts.select("node", F.col("place").alias("first")), "node").join(moved.select("node", "kept"), "node", "left")
-    found = moved.filter("place != kept").select("place", "kept").union(again.select("place", F.coalesce("kept", "first")))
-    return found.select(
-        "place.doc_id", "place.line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")
+    found = moved.select("place", "kept").union(again.select("place", F.coalesce("kept", "first")))
+    return found.filter("place != kept").select(
+        "place.*", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")
     )
+
+
+def remove_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` with the passages of ``found`` (doc_id, start, end) cut out of ``text``; all rows stay."""
+    spans = found.groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_cut"))
+    raw = F.encode("text", "UTF-8")
+    starts = F.concat(F.array(F.lit(0)), F.col("_cut.end"))
+    stops = F.concat(F.col("_cut.start"), F.array(F.octet_length("text")))
+    part = lambda a, b: F.decode(F.substring(raw, a + 1, b - a), "UTF-8")
+    rest = F.array_join(F.zip_with(starts, stops, part), "")
+    joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left")
+    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(rest).alias("text")
+    return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])

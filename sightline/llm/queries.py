@@ -82,8 +82,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every paragraph that nearly repeats one of an earlier document, with the one that stays."""
-    return paragraphs.repeated_paragraphs(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    """Every passage that nearly repeats an earlier one, with the one that stays."""
+    return paragraphs.repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
 def whole_text_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

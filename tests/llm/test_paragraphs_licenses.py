@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import time
 
 import pyspark
@@ -11,38 +12,60 @@ import pyspark
 import corpus_pipeline
 from sightline.llm import licenses
 from sightline.llm.licenses import KNOWN_LICENSES, known_licenses, match_licenses
-from sightline.llm.paragraphs import band_count, repeated_paragraphs
+from sightline.llm.paragraphs import band_count, remove_passages, repeated_passages
 
 
 def test_near_copies_of_paragraphs_are_found(spark):
-    long = [f"w{k}" for k in range(80)]
-    near = [*long[:40], "changed", *long[41:]]
-    far = [*long[:40], *(f"x{k}" for k in range(40))]
+    long = [f"w{k}" for k in range(13)]
+    near = [*long[:12], "changed"]
+    far = [*long[:7], *(f"x{k}" for k in range(6))]
     docs = spark.createDataFrame(
         [
             (5, "intro of five\n" + " ".join(long)),
             (3, " ".join(near)),
             (9, " ".join(far) + "\n\n" + " ".join(long)),
-            (7, "short"), (8, "SHORT"), (10, None), (11, ""), (None, " ".join(long)), (12, "short\nshort"),
+            (7, "short"), (8, "SHORT"), (10, None), (11, ""), (None, " ".join(long)), (12, "é short\nshort\n short "), (13, " \n "),
+            (7, "short"),
         ],
         "doc_id long, text string",
     ).repartition(3)
-    got = sorted(map(tuple, repeated_paragraphs(docs).collect()))
-    assert got == [(5, 1, 3, 0), (8, 0, 7, 0), (9, 2, 3, 0), (12, 0, 7, 0), (12, 1, 7, 0)]
-    assert repeated_paragraphs(docs.limit(0)).count() == 0
-    assert 1 - (1 - 0.8**5) ** band_count(0.8) >= 0.99
+    found = repeated_passages(docs)
+    second = len(" ".join(far)) + 2
+    got = sorted(map(tuple, found.select("doc_id", "start", "kept_doc_id", "kept_start").collect()))
+    assert got == [(5, 14, 3, 0), (8, 0, 7, 0), (9, second, 3, 0), (12, 9, 7, 0), (12, 16, 7, 0)]
+    assert repeated_passages(docs.limit(0)).count() == 0
+    left = {r.doc_id: r.text for r in remove_passages(docs, found).collect()}
+    assert left == {
+        5: "intro of five\n", 3: " ".join(near), 9: " ".join(far) + "\n\n", 7: "short", 8: "", 10: None, 11: "",
+        None: " ".join(long), 12: "é short\n", 13: " \n ",
+    }
+    assert 1 - (1 - 0.8**2) ** band_count(0.8) >= 0.99
 
 
 def test_near_copies_behind_unlike_boilerplate_are_found(spark):
     def text(name, shared=""):
-        words = [f"c{k}" for k in range(170)] + [f"{shared or name}s{k}" for k in range(10)]
-        return " ".join([*words, *(f"{name}w{k}" for k in range(20))])
+        return " ".join([*(f"c{k}" for k in range(10)), *(f"{shared or name}s{k}" for k in range(2)), name])
 
     boilerplate = [(k, text(f"b{k}")) for k in range(300)]
-    pairs = [(1000 + 2 * k + j, text(f"p{k}{'ab'[j]}", f"p{k}")) for k in range(20) for j in (0, 1)]
+    pairs = [(1000 + 2 * k + j, text(f"p{k}{'ab'[j]}", f"p{k}")) for k in range(40) for j in (0, 1)]
     docs = spark.createDataFrame([*boilerplate, *pairs], "doc_id long, text string").repartition(2)
-    got = sorted(map(tuple, repeated_paragraphs(docs).collect()))
-    assert got == [(1001 + 2 * k, 0, 1000 + 2 * k, 0) for k in range(20)]
+    got = sorted(map(tuple, repeated_passages(docs).select("doc_id", "start", "kept_doc_id", "kept_start").collect()))
+    assert got == [(1001 + 2 * k, 0, 1000 + 2 * k, 0) for k in range(40)]
+
+
+def test_repeated_passages_inside_unlike_lines_are_found(spark):
+    rng = random.Random(8)
+    make = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    rows = []
+    for k in range(300):
+        shared = make(rng.randint(50, 110))
+        rows += [(2 * k + j, " ".join([*make(rng.randint(30, 200)), *shared, *make(rng.randint(30, 200))])) for j in (0, 1)]
+    rows += [(1000 + k, " ".join(make(300))) for k in range(300)] + [(2000, " ".join(make(100_000))), (2001, "a " * 200_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = repeated_passages(docs).select("doc_id", "kept_doc_id").distinct().collect()
+    assert {r.doc_id for r in found} <= set(range(1, 600, 2))
+    assert all(r.kept_doc_id == r.doc_id - 1 for r in found)
+    assert len(found) >= 0.95 * 300
 
 
 def test_whole_licenses_are_recognised_in_other_spellings(spark):
