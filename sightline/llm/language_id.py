@@ -20,6 +20,8 @@ from sightline.llm.textarrays import share, shared_value, slices, text_bytes
 UNDETERMINED = "und"
 #: Labelled documents to learn from at most (about), and passages of each.
 SAMPLE_DOCUMENTS = 6000
+#: Documents to learn from beyond that for each language that would have fewer (all, if it has fewer).
+LANGUAGE_DOCUMENTS = 100
 PASSAGES = 2
 PASSAGE_CHARS = 300
 #: Accuracy that predictions above the rejection limit have on the calibration passages.
@@ -109,13 +111,19 @@ def train(passages: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
 def sample_passages(labelled: DataFrame) -> list[tuple[str, str]]:
     """Passages spread over the texts of about ``SAMPLE_DOCUMENTS`` labelled documents at most.
 
-    Rows are chosen by a hash of their id and text, so the sample doesn't depend on partitions.
+    A language too rare for that sample adds up to about ``LANGUAGE_DOCUMENTS`` of its own. Rows are
+    chosen by a hash of their id, so the sample doesn't depend on partitions.
     """
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, rows.count()))
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return []
+    share = SAMPLE_DOCUMENTS / sum(counts.values())
+    rates = [(lang, round(1_000_000 * min(1.0, max(share, LANGUAGE_DOCUMENTS / n)))) for lang, n in sorted(counts.items())]
+    rate = F.element_at(F.create_map(*[F.lit(x) for pair in rates for x in pair]), F.col("lang"))
     place = F.pmod(F.xxhash64("doc_id", "part"), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1)
     chosen = (
-        rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+        rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < rate)
         .select("doc_id", "text", "lang", F.explode(F.sequence(F.lit(1), F.lit(PASSAGES))).alias("part"))
         .select("doc_id", "part", F.substring("text", (place + 1).cast("int"), F.lit(PASSAGE_CHARS)).alias("text"), "lang")
     )

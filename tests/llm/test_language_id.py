@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from sightline.llm.language_id import identify_languages
+from sightline.llm import language_id
+from sightline.llm.language_id import identify_languages, sample_passages
 from sightline.llm.queries import document_languages
 
 
@@ -42,3 +43,16 @@ def test_score_does_not_depend_on_the_batch(spark, data_root):
     one = {tuple(r) for r in identify_languages(docs.coalesce(1), docs).collect()}
     many = {tuple(r) for r in identify_languages(docs.repartition(7), docs).collect()}
     assert one == many
+
+
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_DOCUMENTS", 300)
+    words = {"aa": "tral lo mira ", "bb": "zug wex krok ", "cc": "ypsi quun ojda "}
+    counts = {"aa": 20_000, "bb": 9_000, "cc": 30}
+    rows = [(words[lang] * (1 + k % 5), lang) for lang, n in counts.items() for k in range(n)]
+    known = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, text string, lang string")
+    sample = [lang for _, lang in sample_passages(known)]
+    assert sample.count("cc") == 30 * language_id.PASSAGES
+    assert len(sample) < 700 * language_id.PASSAGES
+    docs = spark.createDataFrame([(k, words[lang] * 3) for k, lang in enumerate(words)], "doc_id long, text string")
+    assert [r.lang_pred for r in identify_languages(docs, known).orderBy("doc_id").collect()] == list(words)
