@@ -44,10 +44,35 @@ _FIRST, _COPY, _MEET, _LINK = range(4)
 _EVENTS = "key bigint, kind tinyint, id bigint, other bigint, start int, end int"
 
 
-def _events(kind: int, key: np.ndarray, ids: np.ndarray, other=None, start=None, end=None) -> pa.RecordBatch:
-    other = np.zeros(len(key), np.int64) if other is None else other
-    start, end = (np.zeros(len(key), np.int32) if c is None else c.astype(np.int32) for c in (start, end))
-    columns = [key.view(np.int64), np.full(len(key), kind, np.int8), ids.view(np.int64), other.view(np.int64), start, end]
+#: Events on their way to the partition of their key: one row holds those of one kind and bucket of keys.
+_PACKED = "bucket int, kind tinyint, data binary"
+_BUCKET_BITS = 16
+_FIELDS = {
+    _COPY: [("key", "u8"), ("id", "i8"), ("other", "i4"), ("start", "i4"), ("end", "i4")],
+    _MEET: [("key", "u8"), ("id", "u8")],
+    _LINK: [("key", "u8"), ("id", "u8"), ("other", "u8")],
+}
+
+
+def _pack(kind: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_PACKED`` for the columns of that kind; the first one is the key."""
+    bucket = (columns[0] >> np.uint64(64 - _BUCKET_BITS)).astype(np.uint16)
+    order = np.argsort(bucket, kind="stable")
+    rows, bucket = np.empty(len(order), _FIELDS[kind]), bucket[order]
+    for (name, _), column in zip(_FIELDS[kind], columns, strict=True):
+        rows[name] = column[order]
+    begins = np.flatnonzero(_heads(bucket))
+    edges = (np.r_[begins, len(rows)] * rows.itemsize).astype(np.int32)
+    data = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(edges), pa.py_buffer(rows.tobytes())])
+    kinds = np.full(len(begins), kind, np.int8)
+    return pa.RecordBatch.from_arrays([pa.array(bucket[begins].astype(np.int32)), pa.array(kinds), data], names=["bucket", "kind", "data"])
+
+
+def _events(kind: int, rows: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_EVENTS`` for unpacked ones."""
+    columns = [rows["key"].astype("i8"), np.full(len(rows), kind, np.int8)]
+    for name, of in (("id", "i8"), ("other", "i8"), ("start", "i4"), ("end", "i4")):
+        columns.append(rows[name].astype(of) if name in rows.dtype.names else np.zeros(len(rows), of))
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "kind", "id", "other", "start", "end"])
 
 
@@ -101,16 +126,15 @@ def _heads(keys: np.ndarray) -> np.ndarray:
     return np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
 
 
-def _stars(keys: np.ndarray, sets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The least set of each key, and links of the key's other sets to it."""
-    order = np.lexsort((sets, keys))
+def _stars(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the least set of each, and links (set, least set) of the other sets."""
+    order = np.argsort(keys)
     keys, sets = keys[order], sets[order]
     new = _heads(keys)
-    least = sets[new][np.cumsum(new) - 1]
-    apart = sets != least
-    yield _events(_MEET, keys[new], sets[new])
-    found = np.unique(np.stack([sets[apart], least[apart]], axis=1), axis=0)
-    yield _events(_LINK, mix64(found[:, 0]), found[:, 0].copy(), found[:, 1].copy())
+    least = np.minimum.reduceat(sets, np.flatnonzero(new)) if len(sets) else sets
+    other = least[np.cumsum(new) - 1]
+    apart = sets != other
+    return keys[new], least, np.unique(np.stack([sets[apart], other[apart]], axis=1), axis=0)
 
 
 def _band_keys(values: np.ndarray, offsets: np.ndarray, bands: int) -> np.ndarray:
@@ -141,32 +165,33 @@ def _signer(bands: int):
             values, offsets = shingle_sets(texts, SHINGLE_WORDS)
             sizes = np.diff(offsets)
             sets = mix64(np.add.reduceat(mix64(values), offsets[:-1]) + sizes.astype(np.uint64))
-            yield _events(_COPY, sets, batch.column(0).to_numpy()[row], sizes, start, end)
+            yield _pack(_COPY, sets, batch.column(0).to_numpy()[row], sizes, start, end)
             sets, once = np.unique(sets, return_index=True)
             values = values[ranges(offsets[once], sizes[once])]
             keys = _band_keys(values, np.r_[0, np.cumsum(sizes[once])], bands)
-            yield from _stars(keys.ravel(), np.tile(sets, bands))
+            keys, least, links = _stars(keys.ravel(), np.tile(sets, bands))
+            yield _pack(_MEET, keys, least)
+            yield _pack(_LINK, mix64(links[:, 0]), *links.T)
 
     return sign
 
 
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of the sets that reached this partition with one key, and each set's first place."""
-    kept = {_COPY: [], _MEET: []}
+    packed: dict[int, list[bytes]] = {kind: [] for kind in _FIELDS}
     for batch in batches:
-        kind = batch.column(1).to_numpy()
-        yield batch.filter(pa.array(kind == _LINK))
-        for k, parts in kept.items():
-            parts.append([batch.column(c).to_numpy()[kind == k] for c in ((0, 2) if k == _MEET else (0, 2, 3, 4, 5))])
-    if not kept[_MEET]:
-        return
-    keys, sets = (np.concatenate(c).view(np.uint64) for c in zip(*kept.pop(_MEET), strict=True))
-    yield list(_stars(keys, sets))[1]
-    sets, doc, size, start, end = (np.concatenate(c) for c in zip(*kept.pop(_COPY), strict=True))
-    order = np.lexsort((start, doc, sets))
-    first = _heads(sets[order])
-    for kind, some in ((_FIRST, order[first]), (_COPY, order[~first])):
-        yield _events(kind, sets[some], doc[some], size[some], start[some], end[some])
+        for kind, data in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            packed[kind].append(data)
+    links, meets, places = (np.frombuffer(b"".join(packed.pop(kind)), _FIELDS[kind]) for kind in (_LINK, _MEET, _COPY))
+    yield _events(_LINK, links)
+    found = _stars(meets["key"], meets["id"])[2]
+    more = np.zeros(len(found), _FIELDS[_LINK])
+    more["id"], more["other"] = found.T
+    yield _events(_LINK, more)
+    places = places[np.lexsort((places["start"], places["id"], places["key"]))]
+    first = _heads(places["key"])
+    yield _events(_FIRST, places[first])
+    yield _events(_COPY, places[~first])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -178,8 +203,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "paragraphs")
     texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    signed = texts.mapInArrow(_signer(band_count(SIMILARITY)), _EVENTS)
-    events = scratch.keep(signed.repartition("key").mapInArrow(_meet, _EVENTS))
+    signed = texts.mapInArrow(_signer(band_count(SIMILARITY)), _PACKED)
+    events = scratch.keep(signed.repartition("bucket").mapInArrow(_meet, _EVENTS))
     blocks = connected_components(events.filter(F.col("kind") == _LINK).select("id", "other"), scratch)
     place = F.struct(F.col("id").alias("doc_id"), "start", "end").alias("place")
     firsts = events.filter(F.col("kind") == _FIRST).select(F.col("key").alias("node"), place, F.col("other").alias("n"))

@@ -146,16 +146,18 @@ def shingle_sets(column: pa.Array, n: int, separators: bytes = WHITE_SPACE) -> t
     hasher, parts, sizes = WordHasher(separators), [], [np.zeros(1, np.int64)]
     for lo, hi in slices(offsets, most=1 << _ROW_BITS):
         words = hasher.words(data, offsets[lo : hi + 1])
-        keys = []
         counts = np.bincount(words.doc, minlength=hi - lo)
-        for k in range(1, n + 1):
-            hashes = chain64(words.hash, k)
-            doc = words.doc[: len(hashes)]
-            whole = doc == words.doc[k - 1 :] if k == n else counts[doc] == k
-            if k < n:  # only from the first word of a short row
-                whole &= np.r_[True, doc[1:] != doc[:-1]][: len(doc)]
-            keys.append(doc[whole].astype(np.uint64) << np.uint64(SHINGLE_BITS) | hashes[whole] >> np.uint64(_ROW_BITS))
-        sets = np.unique(np.concatenate(keys))
+        firsts = np.cumsum(counts) - counts
+        hashes = chain64(words.hash, n)
+        doc = words.doc[: len(hashes)]
+        whole = doc == words.doc[n - 1 :]
+        keys = [doc[whole].astype(np.uint64) << np.uint64(SHINGLE_BITS) | hashes[whole] >> np.uint64(_ROW_BITS)]
+        for k in range(1, n):
+            short = np.flatnonzero(counts == k)
+            hashes = chain64(words.hash[firsts[short][:, None] + np.arange(k)].T, k)[0]
+            keys.append(short.astype(np.uint64) << np.uint64(SHINGLE_BITS) | hashes >> np.uint64(_ROW_BITS))
+        sets = np.sort(np.concatenate(keys))
+        sets = sets[np.r_[True, sets[1:] != sets[:-1]][: len(sets)]]
         sizes.append(np.bincount((sets >> np.uint64(SHINGLE_BITS)).astype(np.int64), minlength=hi - lo))
         parts.append(sets & np.uint64((1 << SHINGLE_BITS) - 1))
     values = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
