@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sightline import schemas
 from sightline.functions.timecols import utc_date_of_epoch, utc_hour_start_of_epoch
-from sightline.operators import cameras, dedup, intake, lookup, quality, ranking, schema, skew
+from sightline.operators import cameras, dedup, intake, lookup, names, quality, ranking, schema, skew
 from sightline.plans import top_detected as td
 from sightline.sources import files, workspace
 
@@ -204,6 +204,12 @@ def top_items_per_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def top_items_by_camera_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 most detected items per camera and UTC day, to spot cameras whose mix of items shifts."""
+    dated = survivors(spark, tables_dir).withColumn("event_date", utc_date_of_epoch("timestamp_detected"))
+    return ranking.top_items(dated, ["video_camera_oid", "event_date"], ITEM, [], 10, keep_count=True)
+
+
 def top_items_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranking operator with dedup off: every delivered row counts."""
     return ranking.top_items(detections(spark, tables_dir), [LOC], ITEM, [], 10, keep_count=True)
@@ -250,6 +256,18 @@ def location_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup.key_conflicts(locations(spark, tables_dir), LOC, NAME)
 
 
+def location_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names shared by several location ids, with each id's surviving detections."""
+    return names.shared_names(
+        detections(spark, tables_dir), survivors(spark, tables_dir), locations(spark, tables_dir), LOC, NAME
+    )
+
+
+def item_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item names that differ only by case or spaces, before any normalisation is decided."""
+    return names.label_variants(detections(spark, tables_dir), survivors(spark, tables_dir), ITEM)
+
+
 # --- skew -----------------------------------------------------------------------------------
 
 

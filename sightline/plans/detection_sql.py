@@ -372,3 +372,46 @@ SELECT s.video_camera_oid, s.event_date, s.previous_date, s.detections, s.previo
 FROM steps s JOIN moved m ON s.camera = m.camera AND s.event_date = m.event_date
 WHERE s.previous_date IS NOT NULL GROUP BY ALL
 """
+
+TOP_TEN_ITEMS_BY_CAMERA_AND_DAY_SQL = f"""
+WITH {_NUMBERED},
+counted AS (
+  SELECT video_camera_oid, item_name, count(*) AS n,
+         CAST(make_timestamp((timestamp_detected - timestamp_detected % 86400) * 1000000) AS DATE) AS event_date
+  FROM survivors GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY video_camera_oid, event_date
+                                    ORDER BY n DESC, item_name ASC NULLS LAST) AS INTEGER) AS item_rank
+  FROM counted
+)
+SELECT video_camera_oid, event_date, item_rank, item_name, n FROM ranked WHERE item_rank <= 10
+"""
+
+# chr(160) is the no-break space.
+ITEM_NAME_VARIANTS_SQL = f"""
+WITH {_NUMBERED},
+labels AS (
+  SELECT lower(replace(replace(item_name, ' ', ''), chr(160), '')) AS variant_key, item_name,
+         count(*) AS rows, count(*) FILTER (WHERE copy_no = 1) AS detections
+  FROM numbered WHERE item_name IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM labels QUALIFY count(*) OVER (PARTITION BY variant_key) > 1
+"""
+
+SHARED_LOCATION_NAMES_SQL = f"""
+WITH {_NUMBERED},
+{_NAMES.strip()},
+ids AS (
+  SELECT geographical_location_oid FROM detections UNION SELECT geographical_location_oid FROM locations
+),
+volumes AS (SELECT geographical_location_oid AS oid, count(*) AS n FROM survivors GROUP BY oid),
+named AS (
+  SELECT CASE WHEN matched THEN name ELSE 'Unknown' END AS geographical_location, geographical_location_oid,
+         coalesce(n, 0) AS detections
+  FROM ids LEFT JOIN names ON geographical_location_oid IS NOT DISTINCT FROM name_oid
+           LEFT JOIN volumes ON geographical_location_oid IS NOT DISTINCT FROM oid
+)
+SELECT * FROM named WHERE geographical_location IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY geographical_location) > 1
+"""

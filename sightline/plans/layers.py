@@ -12,6 +12,9 @@ increment rewrites exactly the event dates it produces and leaves every other da
 
 Raw rows expire long before processed ones. An increment therefore merges into the processed rows,
 and a replay leaves dates alone whose raw rows are no longer complete.
+
+Detections from a batch archive may lie beside the raw layer (see ``sightline.plans.backfill``). The
+serving layer shows those that no valid message carries.
 """
 
 from __future__ import annotations
@@ -76,13 +79,15 @@ SERVING_COLUMNS = [
     "publish_time",
 ]
 
+ARCHIVE_COLUMNS = [*msg.FIELD_NAMES, "event_date"]
+
 # What identifies a delivery; rows equal in both are exact copies.
 _DELIVERY = ["message_id", "delivery_attempt"]
 
 
 @dataclass(frozen=True)
 class LayerPaths:
-    """Folders of the three layers under one root."""
+    """Folders of the three layers, and of archived detections, under one root."""
 
     root: str
 
@@ -98,6 +103,10 @@ class LayerPaths:
     def serving(self) -> str:
         return f"{self.root}/serving"
 
+    @property
+    def archive(self) -> str:
+        return f"{self.root}/archive"
+
 
 # --- building the layers as DataFrames --------------------------------------------------------
 
@@ -153,6 +162,41 @@ def read_layer(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
+def of_dates(rows: DataFrame, dates: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is among ``dates`` (column ``__sl_date``); NULL is a date of its own."""
+    return rows.join(dates, rows[column].eqNullSafe(dates["__sl_date"]), "left_semi")
+
+
+def replace_dates(
+    rows: DataFrame, path: str, column: str, dates: DataFrame, write: Callable[[DataFrame, str], None]
+) -> None:
+    """Write ``rows`` over the partitions ``dates`` of a layer; those left without rows become empty."""
+    write(rows, path)
+    filled = rows.select(F.col(column).alias("__sl_date")).distinct()
+    emptied = dates.join(filled, dates["__sl_date"].eqNullSafe(filled["__sl_date"]), "left_anti").distinct()
+    for (day,) in emptied.collect():  # partitions of the layer
+        folder = f"{path}/{column}={day or '__HIVE_DEFAULT_PARTITION__'}"
+        if workspace.path_exists(rows.sparkSession, folder):
+            files.write_table(rows.where("false").drop(column), folder)
+
+
+def archived_detections(spark: SparkSession, paths: LayerPaths, locations: DataFrame) -> DataFrame:
+    """Serving rows of archived detections that no valid message carries."""
+    carried = read_layer(spark, paths.processed, ["detection_oid"])
+    rows = read_layer(spark, paths.archive, ARCHIVE_COLUMNS).join(carried, "detection_oid", "left_anti")
+    unsent = {c: F.lit(None).cast(_TYPES[c]) for c in ("message_id", "publish_time")}
+    return name_locations(msg.with_event_time(rows).withColumns(unsent), locations).select(*SERVING_COLUMNS)
+
+
+def serve_dates(spark: SparkSession, paths: LayerPaths, locations: DataFrame, dates: DataFrame) -> None:
+    """Write the serving layer's event ``dates`` anew from the processed rows and the archive."""
+    processed = read_layer(spark, paths.processed, PROCESSED_COLUMNS)
+    rows = serving_layer(of_dates(processed, dates, "event_date"))
+    if workspace.path_exists(spark, paths.archive):
+        rows = rows.unionByName(of_dates(archived_detections(spark, paths, locations), dates, "event_date"))
+    replace_dates(rows, paths.serving, "event_date", dates, write_serving)
+
+
 # --- jobs -------------------------------------------------------------------------------------
 
 
@@ -173,8 +217,10 @@ def refresh_layers(
     land_raw(spark, messages, paths.raw)
     raw = read_layer(spark, paths.raw, RAW_COLUMNS)
     write_processed(processed_layer(raw, locations), paths.processed)
-    processed = read_layer(spark, paths.processed, PROCESSED_COLUMNS)
-    write_serving(serving_layer(processed), paths.serving)
+    serving = serving_layer(read_layer(spark, paths.processed, PROCESSED_COLUMNS))
+    if workspace.path_exists(spark, paths.archive):
+        serving = serving.unionByName(archived_detections(spark, paths, locations))
+    write_serving(serving, paths.serving)
     return read_layer(spark, paths.serving, SERVING_COLUMNS)
 
 
@@ -219,7 +265,7 @@ def replay_raw(
     files.write_table(rebuilt.select(*PROCESSED_COLUMNS), staging)
     staged = read_layer(spark, staging, PROCESSED_COLUMNS)
     write_processed(staged, paths.processed)
-    write_serving(serving_layer(staged), paths.serving)
+    serve_dates(spark, paths, locations, staged.select(F.col("event_date").alias("__sl_date")).distinct())
     workspace.remove_own_folder(spark, staging)
     return read_layer(spark, paths.serving, SERVING_COLUMNS)
 
@@ -231,11 +277,6 @@ def _mark_superseded(rows: DataFrame, superseded: DataFrame) -> DataFrame:
     return rows.join(marks, _DELIVERY, "left").withColumn("is_duplicate", flag).select(*rows.columns)
 
 
-def _of_dates(rows: DataFrame, dates: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is among ``dates``; NULL is a date of its own."""
-    return rows.join(dates, rows[column].eqNullSafe(dates["__sl_date"]), "left_semi")
-
-
 def append_increment(
     spark: SparkSession, increment: DataFrame, locations: DataFrame, paths: LayerPaths
 ) -> DataFrame:
@@ -285,18 +326,18 @@ def append_parsed(spark: SparkSession, parsed: DataFrame, locations: DataFrame,
     files.write_table(dates.distinct(), f"{staging}/dates")
     touched = spark.read.parquet(f"{staging}/dates")
 
-    reflagged = _of_dates(raw, superseded.select(F.col("ingest_date").alias("__sl_date")).distinct(), "ingest_date")
+    reflagged = of_dates(raw, superseded.select(F.col("ingest_date").alias("__sl_date")).distinct(), "ingest_date")
     write_raw(_mark_superseded(reflagged, superseded), paths.raw)
     # A delivery that was rejected once may come back mended, as a valid row beside the first.
     kind = [*_DELIVERY, "is_valid"]
     landed = read_layer(spark, paths.raw, RAW_COLUMNS).select(*kind)
     write_raw(new.join(landed, kind, "left_anti").select(*RAW_COLUMNS), paths.raw, mode="append")
 
-    kept = _mark_superseded(_of_dates(processed, touched, "event_date"), superseded)
+    kept = _mark_superseded(of_dates(processed, touched, "event_date"), superseded)
     files.write_table(kept.unionByName(processed_layer(new, locations)), f"{staging}/processed")
     rebuilt = read_layer(spark, f"{staging}/processed", PROCESSED_COLUMNS)
     write_processed(rebuilt, paths.processed)
-    write_serving(serving_layer(rebuilt), paths.serving)
+    serve_dates(spark, paths, locations, touched)
     workspace.remove_own_folder(spark, staging)
     return read_layer(spark, paths.serving, SERVING_COLUMNS)
 

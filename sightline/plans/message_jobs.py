@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from sightline import schemas
 from sightline.operators import messages as msg
 from sightline.operators import reports
-from sightline.plans import dead_letters, layers
-from sightline.plans.top_detected import load_locations, name_locations
+from sightline.plans import backfill, dead_letters, layers
+from sightline.plans.top_detected import load_detections, load_locations, name_locations
 from sightline.sources import files, workspace
 
 # Reference date of the retention job.
@@ -115,6 +115,14 @@ def dead_letter_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dead_letters.recover(spark, rejected, locations(spark, tables_dir), paths, letters)
 
 
+def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the layers from the messages, then add the batch archive of detections to the serving layer."""
+    paths, _ = build_layers(spark, tables_dir)
+    archive = load_detections(spark, f"{tables_dir}/detections.parquet")
+    set_aside = workspace.new_folder(spark, "archive_set_aside")
+    return backfill.load_archive(spark, archive, locations(spark, tables_dir), paths, set_aside)
+
+
 # --- dashboard queries over the serving rows --------------------------------------------------
 
 

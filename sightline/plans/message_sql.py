@@ -268,3 +268,21 @@ FROM fields f LEFT JOIN names l ON f.geographical_location_oid = l.name_oid
 WHERE detection_oid NOT IN (SELECT detection_oid FROM valid)
 QUALIFY row_number() OVER (PARTITION BY detection_oid ORDER BY publish_time, message_id, delivery_attempt) = 1
 """
+
+SERVING_WITH_ARCHIVE_SQL = f"""
+WITH {PARSED},
+archived AS (
+  SELECT *, make_timestamp(timestamp_detected * 1000000) AS event_time
+  FROM detections
+  WHERE geographical_location_oid IS NOT NULL AND video_camera_oid IS NOT NULL AND detection_oid IS NOT NULL
+    AND item_name IS NOT NULL AND timestamp_detected IS NOT NULL
+    AND detection_oid NOT IN (SELECT detection_oid FROM valid)
+  QUALIFY row_number() OVER (PARTITION BY detection_oid ORDER BY timestamp_detected, geographical_location_oid,
+                                                                 video_camera_oid, item_name) = 1
+)
+SELECT * FROM serving
+UNION ALL
+SELECT detection_oid, geographical_location_oid, video_camera_oid, item_name, timestamp_detected, event_time,
+       CAST(event_time AS DATE), CASE WHEN matched THEN name ELSE 'Unknown' END, NULL, NULL
+FROM archived LEFT JOIN names ON geographical_location_oid IS NOT DISTINCT FROM name_oid
+"""

@@ -31,6 +31,9 @@ DETECTION_CASES = [
     (dj.top_x_per_group, dsql.TOP_TEN_WITH_COUNTS_SQL),
     (dj.top_items, dsql.TOP_TEN_ITEMS_SQL),
     (dj.top_items_per_camera, dsql.TOP_TEN_ITEMS_PER_CAMERA_SQL),
+    (dj.top_items_by_camera_daily, dsql.TOP_TEN_ITEMS_BY_CAMERA_AND_DAY_SQL),
+    (dj.item_label_variants, dsql.ITEM_NAME_VARIANTS_SQL),
+    (dj.location_name_collisions, dsql.SHARED_LOCATION_NAMES_SQL),
     (dj.top_items_all_rows, dsql.TOP_TEN_ITEMS_ALL_ROWS_SQL),
     (dj.unique_lookup, dsql.LOCATION_NAME_PER_ID_SQL),
     (dj.lookup_join, dsql.DETECTIONS_WITH_NAMES_SQL),
@@ -73,6 +76,7 @@ MESSAGE_CASES = [
     (mj.message_redeliveries, msql.DELIVERIES_PER_DETECTION_SQL),
     (mj.late_arrivals, msql.LATE_ARRIVALS_SQL),
     (mj.dead_letter_recovery, msql.RECOVERED_DETECTIONS_SQL),
+    (mj.archive_backfill, msql.SERVING_WITH_ARCHIVE_SQL),
 ]
 
 STREAM_CASES = [
