@@ -39,6 +39,12 @@ def _cell(hashed: Column) -> Column:
     return F.pmod(hashed, F.lit(_CELLS))
 
 
+def _word_hashes(text: str) -> Column:
+    """``_words`` as hashes; distinct numbers are found faster than distinct texts."""
+    hashes = F.transform(F.split(F.lower(text), " "), lambda w: F.xxhash64(w))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+
+
 def word_levels(lines: DataFrame) -> Column:
     """An array literal with a level for each cell of hashed words, higher for more frequent ones."""
     words = lines.select(F.explode(F.split(F.lower("text"), " ")).alias("word"))
@@ -90,7 +96,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "text")
     ).filter("trim(text) != ''")
     levels, hashes, words, size = word_levels(lines), F.col("hashes"), F.col("words"), F.size("words")
-    hashed = lines.select("doc_id", "line", F.transform(_words("text"), lambda w: F.xxhash64(w)).alias("hashes"))
+    hashed = lines.select("doc_id", "line", _word_hashes("text").alias("hashes"))
     ranked = F.transform(
         hashes,
         lambda h: _shift(F.element_at(levels, _cell(h).cast("int") + 1), F.lit(_HASH_BITS)).bitwiseOR(h.bitwiseAND(F.lit((1 << _HASH_BITS) - 1))),
