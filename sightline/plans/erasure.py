@@ -7,6 +7,8 @@ completed by asking for it again. Files of dates that do not change stay as they
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,16 @@ def _name_firsts(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     return rows.join(named, _DELIVERY, "left_anti").select(*rows.columns).unionByName(marked.select(*rows.columns))
 
 
-def _rewrite(spark, rows, firsts, path, columns, date, dates, write) -> None:
+def _rewrite(
+    spark: SparkSession,
+    rows: DataFrame,
+    firsts: DataFrame,
+    path: str,
+    columns: list[str],
+    date: str,
+    dates: DataFrame,
+    write: Callable[[DataFrame, str], None],
+) -> None:
     """Write the remaining ``rows`` of the layer's ``dates``, with new first deliveries named."""
     staging = workspace.new_folder(spark, "erased")
     files.write_table(dates, f"{staging}/dates")

@@ -117,3 +117,11 @@ def test_second_archive_replaces_only_later_survivors(spark, scratch, world):
     serving = backfill.load_archive(spark, earlier, locs, paths, aside)
     got = {r.detection_oid: r.item_name for r in serving.where("message_id IS NULL").collect()}
     assert got == {500: "van", 501: "bus"}
+
+
+def test_increment_empties_a_date_whose_only_detection_moves(spark, world):
+    paths, locs = world
+    earlier = spark.createDataFrame([_message(9, 0, 101, 8, 4)], schemas.MESSAGES)  # published before message 3
+    serving = layers.append_increment(spark, earlier, locs, paths)
+    assert {r.detection_oid: str(r.event_date) for r in serving.collect()} == {100: "2026-03-01", 101: "2026-03-05", 102: "2026-03-04"}
+    assert serving.count() == 3
