@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
+
+from sightline.llm import substrings
 from sightline.llm.lines import repeated_lines
 from sightline.llm.substrings import LENGTH, remove_repeats
 
@@ -51,3 +56,18 @@ def test_later_lines_equal_brute_force(spark):
     docs = spark.createDataFrame([*rows, (None, texts[0])], "doc_id long, text string").repartition(3)
     assert {tuple(r) for r in repeated_lines(docs).collect()} == want
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_frequent_passages_take_bounded_memory():
+    data, offsets = np.random.default_rng(3).integers(97, 123, 3_000_000, np.uint8), np.arange(31) * 100_000
+    texts = [data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    keys = np.unique(np.concatenate([a.key for a in substrings._anchors_of(data, offsets)]))
+    rare, frequent = pa.array([[]] * 30, pa.list_(pa.int32())), pa.array([keys, *[[]] * 29], pa.list_(pa.int64()))
+    columns = [pa.array(range(30)), pa.array(texts), rare, frequent, pa.array([None] * 30, pa.list_(pa.binary()))]
+    batch = pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "keys", "frequent", "copied"])
+    tracemalloc.start()
+    strings = sum(found.num_rows for found in substrings._finder(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert strings == sum(len(t) - LENGTH + 1 for t in texts)
+    assert peak < 600 << 20
