@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sightline.llm import ngram_join
@@ -82,3 +83,11 @@ def test_connected_components_of_random_graphs(spark):
                 label[a] = label[b] = min(label[a], label[b])
     found = connected_components(spark.createDataFrame(edges, "x long, y long"), Scratch(spark, "test"))
     assert sorted(map(tuple, found.collect())) == sorted(label.items())
+
+
+def test_widespread_ngrams_are_counted_over_all_documents(spark):
+    shared = {**dict.fromkeys(range(0, 9000, 750), "found twelve times"), **dict.fromkeys(range(1, 9000, 2250), "found four times")}
+    rows = [(k, shared.get(k, f"only here {k}")) for k in range(9000)]
+    widespread = ngram_join.widespread_ngrams(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), 3)
+    values, _ = ngram_join.shingle_sets(pa.array(["found twelve times", "found four times"]), 3)
+    assert [bool(widespread[ngram_join._counter(v)]) for v in values] == [True, False]
