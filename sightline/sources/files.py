@@ -3,7 +3,8 @@
 Format names are case-insensitive and checked before any read or write. Writes default to the
 ``overwrite`` save mode. CSV keeps leading and trailing spaces in both directions. Every field is
 written in quotes, since Spark would otherwise leave those spaces bare; empty text and NULL are both
-written as an empty field, and an empty field reads as NULL.
+written as an empty field, and an empty field reads as NULL. Large tables are written as several CSV
+files, since a file whose text may hold line breaks is read by one task.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ _CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "quoteAll": "true",
+    "maxRecordsPerFile": "1000000",
 }
 
 

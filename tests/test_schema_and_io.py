@@ -134,3 +134,11 @@ def test_csv_quotes_outer_spaces_and_splits_plain_files(spark, scratch):
         assert sorted((int(r.id), r.name) for r in plain.collect()) == rows
     finally:
         spark.conf.unset(size)
+
+
+def test_large_csv_tables_are_read_by_several_tasks(spark, scratch):
+    rows = spark.range(1_000_010).coalesce(1)
+    files.write_table(rows, f"{scratch}/large", "csv")
+    found = files.read_table(spark, f"{scratch}/large", "csv")
+    assert len(found.inputFiles()) == 2
+    assert found.count() == 1_000_010
