@@ -91,3 +91,32 @@ def test_widespread_ngrams_are_counted_over_all_documents(spark):
     widespread = ngram_join.widespread_ngrams(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), 3)
     values, _ = ngram_join.shingle_sets(pa.array(["found twelve times", "found four times"]), 3)
     assert [bool(widespread[ngram_join._counter(v)]) for v in values] == [True, False]
+
+
+def test_documents_that_only_share_passages_make_no_block(spark, monkeypatch):
+    sizes, linked = [], ngram_join.linked_components
+    monkeypatch.setattr(ngram_join, "linked_components", lambda members, *rest: sizes.append(members.count()) or linked(members, *rest))
+    passages = [" ".join(f"p{k}w{j}" for j in range(80)) for k in range(41)]
+    rows = [(k, f"{passages[k]} {passages[k + 1]}") for k in range(40)]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.component_id for r in found.collect()) == list(range(40))
+    assert sizes == [0]
+
+
+def test_likely_pairs_connect_all_similar_sets():
+    rng = np.random.default_rng(3)
+    bases = [rng.integers(0, 1 << 62, 90) for _ in range(30)]
+    sets = [np.unique(np.r_[b[: 90 - rng.integers(0, 12)], rng.integers(0, 1 << 62, rng.integers(0, 9))]) for b in bases for _ in range(4)]
+    groups = np.repeat([0, 1, 2], [100, 12, 8])
+    offsets = np.r_[0, np.cumsum([len(s) for s in sets])]
+    outline = ngram_join.outlines(np.concatenate(sets).astype(np.uint64), offsets, 256)
+    label = np.arange(len(sets))
+    for a, b in zip(*ngram_join.likely_pairs(groups, np.diff(offsets), outline, 80), strict=True):
+        label[label == label[b]] = label[a]
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            if groups[a] == groups[b] and 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                assert label[a] == label[b]
+            elif a // 4 != b // 4:
+                assert label[a] != label[b]
