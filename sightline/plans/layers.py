@@ -26,11 +26,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.ordering import nulls_last_struct
 from sightline.functions.payload import PAYLOAD_FIELDS
 from sightline.functions.timecols import date_to_epoch, utc_date_of_epoch
+from sightline.operators import marks
 from sightline.operators import messages as msg
 from sightline.plans.top_detected import LOCATION_ID as _LOCATION
 from sightline.plans.top_detected import LOCATION_NAME, name_locations
+from sightline.schemas import MESSAGE_FIRST_DELIVERY_ORDER
 from sightline.sources import files, workspace
 
 _TYPES = {
@@ -111,9 +114,10 @@ class LayerPaths:
 # --- building the layers as DataFrames --------------------------------------------------------
 
 
-def flagged_raw(parsed: DataFrame) -> DataFrame:
-    """Every parsed message row with its duplicate flag and ingest date."""
-    flagged = msg.flag_first_deliveries(parsed)
+def flagged_raw(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Raw rows of a numbered table of parsed messages; valid rows not marked in ``firsts`` are duplicates."""
+    flagged = marks.flag_marked(rows, firsts, "__sl_first")
+    flagged = flagged.withColumn("is_duplicate", F.col("is_valid") & ~F.col("__sl_first"))
     return flagged.withColumn("ingest_date", msg.ingest_date()).select(*RAW_COLUMNS)
 
 
@@ -167,17 +171,34 @@ def of_dates(rows: DataFrame, dates: DataFrame, column: str) -> DataFrame:
     return rows.join(dates, rows[column].eqNullSafe(dates["__sl_date"]), "left_semi")
 
 
+def differing_dates(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Event dates whose rows differ between two tables of the same columns.
+
+    The rows of a date are compared by their number and the sum of their hashes, so none is shuffled.
+    """
+    row = F.xxhash64(*x.columns, *[F.col(c).isNull() for c in x.columns]).cast("decimal(38,0)")
+    signed = [t.select(F.col("event_date").alias("__sl_date"), F.lit(n).alias("n"), (row * n).alias("h")) for t, n in ((x, 1), (y, -1))]
+    sums = signed[0].union(signed[1]).groupBy("__sl_date").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+    return sums.where("n != 0 OR h != 0").select("__sl_date")
+
+
 def replace_dates(
     rows: DataFrame, path: str, column: str, dates: DataFrame, write: Callable[[DataFrame, str], None]
 ) -> None:
-    """Write ``rows`` over the partitions ``dates`` of a layer; those left without rows become empty."""
+    """Write ``rows`` over the partitions ``dates`` of a layer; those left without rows become empty.
+
+    ``rows`` may be read from the layer itself: its files are replaced after all tasks have ended.
+    """
+    folder = lambda date: F.coalesce(F.col(date).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    days = {day for (day,) in dates.select(folder("__sl_date")).distinct().collect()}  # partitions of the layer
+    if not days:
+        return
+    filled = {day for (day,) in rows.select(folder(column)).distinct().collect()}
     write(rows, path)
-    filled = rows.select(F.col(column).alias("__sl_date")).distinct()
-    emptied = dates.join(filled, dates["__sl_date"].eqNullSafe(filled["__sl_date"]), "left_anti").distinct()
-    for (day,) in emptied.collect():  # partitions of the layer
-        folder = f"{path}/{column}={day or '__HIVE_DEFAULT_PARTITION__'}"
-        if workspace.path_exists(rows.sparkSession, folder):
-            files.write_table(rows.where("false").drop(column), folder)
+    for day in days - filled:
+        emptied = f"{path}/{column}={day}"
+        if workspace.path_exists(rows.sparkSession, emptied):
+            files.write_table(rows.sparkSession.createDataFrame([], rows.drop(column).schema), emptied)
 
 
 def archived_detections(spark: SparkSession, paths: LayerPaths, locations: DataFrame) -> DataFrame:
@@ -188,25 +209,44 @@ def archived_detections(spark: SparkSession, paths: LayerPaths, locations: DataF
     return name_locations(msg.with_event_time(rows).withColumns(unsent), locations).select(*SERVING_COLUMNS)
 
 
-def serve_dates(spark: SparkSession, paths: LayerPaths, locations: DataFrame, dates: DataFrame) -> None:
-    """Write the serving layer's event ``dates`` anew from the processed rows and the archive."""
+def serve_dates(
+    spark: SparkSession, paths: LayerPaths, locations: DataFrame, dates: DataFrame, archived: DataFrame | None = None
+) -> None:
+    """Write the serving layer's event ``dates`` anew from the processed rows and the archive.
+
+    ``archived`` may hold the rows of ``archived_detections`` if they are known already.
+    """
     processed = read_layer(spark, paths.processed, PROCESSED_COLUMNS)
     rows = serving_layer(of_dates(processed, dates, "event_date"))
-    if workspace.path_exists(spark, paths.archive):
-        rows = rows.unionByName(of_dates(archived_detections(spark, paths, locations), dates, "event_date"))
+    if archived is None and workspace.path_exists(spark, paths.archive):
+        archived = archived_detections(spark, paths, locations)
+    if archived is not None:
+        rows = rows.unionByName(of_dates(archived, dates, "event_date"))
     replace_dates(rows, paths.serving, "event_date", dates, write_serving)
 
 
 # --- jobs -------------------------------------------------------------------------------------
 
 
+def stage(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written and read back: computed once, and of a known size when joined."""
+    files.write_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _first_struct(*last: F.Column) -> F.Column:
+    return nulls_last_struct(MESSAGE_FIRST_DELIVERY_ORDER, last)
+
+
 def land_raw(spark: SparkSession, messages: DataFrame, path: str) -> None:
     """Build and write the raw layer. Flagging reads the rows twice, so they are parsed into a staging
     table first."""
     staging = workspace.new_folder(spark, "parsed")
     parsed = msg.parse_messages(messages.select(*msg.MESSAGE_COLUMNS, "payload")).drop("reason")
-    files.write_table(parsed, staging)
-    write_raw(flagged_raw(spark.read.schema(parsed.schema).parquet(staging)), path)
+    rows = stage(marks.number_rows(parsed), f"{staging}/rows")
+    first = F.min(_first_struct(F.col(marks.ROW)))[marks.ROW].alias(marks.ROW)
+    firsts = marks.write_marks(rows.where("is_valid").groupBy("detection_oid").agg(first), f"{staging}/firsts")
+    write_raw(flagged_raw(rows, firsts), path)
     workspace.remove_own_folder(spark, staging)
 
 
@@ -296,47 +336,57 @@ def append_increment(
 
 
 def append_parsed(spark: SparkSession, parsed: DataFrame, locations: DataFrame, paths: LayerPaths) -> DataFrame:
-    """``append_increment`` for messages that have been parsed already."""
+    """``append_increment`` for messages that have been parsed already.
+
+    Rows are compared by their ids and times only; payloads are read where the layers are written.
+    """
     staging = workspace.new_folder(spark, "increment")
     raw = read_layer(spark, paths.raw, RAW_COLUMNS)
     processed = read_layer(spark, paths.processed, PROCESSED_COLUMNS)
+    delivered = stage(marks.number_rows(parsed.drop("reason")), f"{staging}/parsed")
+    compared = [*msg.MESSAGE_COLUMNS, "detection_oid", "timestamp_detected"]
 
-    files.write_table(parsed.drop("reason"), f"{staging}/parsed")
-    delivered = spark.read.parquet(f"{staging}/parsed")
     ids = delivered.where(F.col("is_valid")).select("detection_oid").distinct()
-    known = processed.join(ids, "detection_oid", "left_semi")
-
-    fresh = delivered.join(processed.select(*_DELIVERY), _DELIVERY, "left_anti")
-    firsts = known.where(~F.col("is_duplicate")).select(*msg.MESSAGE_COLUMNS, *msg.FIELD_NAMES)
-    compared = fresh.withColumn("__sl_new", F.lit(True)).unionByName(
-        firsts.withColumns({"is_valid": F.lit(True), "__sl_new": F.lit(False)}), allowMissingColumns=True
+    known = processed.where(~F.col("is_duplicate")).select(*compared, "event_date")
+    firsts = stage(known.join(ids, "detection_oid", "left_semi"), f"{staging}/firsts")
+    narrow = delivered.select(marks.ROW, *compared, "is_valid")
+    fresh = stage(narrow.join(processed.select(*_DELIVERY), _DELIVERY, "left_anti"), f"{staging}/fresh")
+
+    # Per detection, its first delivery among the known and the new rows, and the known ones it takes over from.
+    row, delivery = F.col(marks.ROW), F.struct(*compared)
+    both = fresh.where("is_valid").drop("is_valid").unionByName(firsts.drop("event_date"), allowMissingColumns=True)
+    judged = both.groupBy("detection_oid").agg(
+        F.min(_first_struct(row.isNull().alias("known"), row)).alias("first"),
+        F.collect_list(F.when(row.isNull(), delivery)).alias("held"),
     )
-    flagged = msg.flag_first_deliveries(compared).withColumn("ingest_date", msg.ingest_date())
-    files.write_table(flagged, f"{staging}/flagged")
-    flagged = spark.read.parquet(f"{staging}/flagged")
-    new = flagged.where(F.col("__sl_new")).select(*RAW_COLUMNS)
-    superseded = flagged.where(~F.col("__sl_new") & F.col("is_duplicate"))
+    other = lambda h: ~F.col("first.known") | ~F.struct(*[h[c] for c in _DELIVERY]).eqNullSafe(F.struct(*[F.col(f"first.{c}") for c in _DELIVERY]))
+    moved = judged.select(F.col(f"first.{marks.ROW}").alias(marks.ROW), F.filter("held", other).alias("held"))
+    moved = stage(moved.where(F.col(marks.ROW).isNotNull() | (F.size("held") > 0)), f"{staging}/moved")
+    superseded = moved.select(F.inline("held")).withColumn("ingest_date", msg.ingest_date())
+    superseded = stage(superseded, f"{staging}/superseded")
 
-    changed = flagged.where(F.when(F.col("__sl_new"), F.col("is_valid")).otherwise(F.col("is_duplicate")))
     served = read_layer(spark, paths.serving, SERVING_COLUMNS).join(ids, "detection_oid", "left_semi")
-    first = ["event_date", "detection_oid", "message_id", "publish_time"]
-    expected, served = known.where(~F.col("is_duplicate")).select(*first), served.select(*first)
-    unserved = expected.exceptAll(served).union(served.exceptAll(expected))  # left by a failed run
-    dates = changed.select(utc_date_of_epoch("timestamp_detected").alias("__sl_date")).union(unserved.select("event_date"))
-    files.write_table(dates.distinct(), f"{staging}/dates")
-    touched = spark.read.parquet(f"{staging}/dates")
+    shown = ["event_date", "detection_oid", "message_id", "publish_time"]
+    unserved = differing_dates(firsts.select(*shown), served.select(*shown))  # left by a failed run
+    changed = fresh.where("is_valid").select("timestamp_detected").union(superseded.select("timestamp_detected"))
+    dates = changed.select(utc_date_of_epoch("timestamp_detected").alias("__sl_date")).union(unserved)
+    touched = stage(dates.distinct(), f"{staging}/dates")
 
-    reflagged = of_dates(raw, superseded.select(F.col("ingest_date").alias("__sl_date")).distinct(), "ingest_date")
-    write_raw(_mark_superseded(reflagged, superseded), paths.raw)
     # A delivery that was rejected once may come back mended, as a valid row beside the first.
     kind = [*_DELIVERY, "is_valid"]
-    landed = read_layer(spark, paths.raw, RAW_COLUMNS).select(*kind)
-    write_raw(new.join(landed, kind, "left_anti").select(*RAW_COLUMNS), paths.raw, mode="append")
+    unlanded = marks.write_marks(fresh.join(raw.select(*kind), kind, "left_anti"), f"{staging}/unlanded")
+    taken = marks.write_marks(moved.where(F.col(marks.ROW).isNotNull()), f"{staging}/taken")
+    added = marks.write_marks(fresh, f"{staging}/added")
+
+    def new(rows: DataFrame) -> DataFrame:
+        return flagged_raw(marks.flag_marked(delivered, rows, "__sl_new").where("__sl_new"), taken)
+
+    reflagged = of_dates(raw, superseded.select(F.col("ingest_date").alias("__sl_date")).distinct(), "ingest_date")
+    write_raw(_mark_superseded(reflagged, superseded), paths.raw)
+    write_raw(new(unlanded), paths.raw, mode="append")
 
     kept = _mark_superseded(of_dates(processed, touched, "event_date"), superseded)
-    files.write_table(kept.unionByName(processed_layer(new, locations)), f"{staging}/processed")
-    rebuilt = read_layer(spark, f"{staging}/processed", PROCESSED_COLUMNS)
-    write_processed(rebuilt, paths.processed)
+    write_processed(kept.unionByName(processed_layer(new(added), locations)), paths.processed)
     serve_dates(spark, paths, locations, touched)
     workspace.remove_own_folder(spark, staging)
     return read_layer(spark, paths.serving, SERVING_COLUMNS)

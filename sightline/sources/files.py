@@ -98,7 +98,7 @@ def write_table(
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if name == "parquet":
-        writer.parquet(path)
+        writer.option("compression", "zstd").parquet(path)
     elif name == "csv":
         writer.options(**_CSV_WRITE_OPTIONS).csv(path)
     else:

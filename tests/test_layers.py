@@ -239,3 +239,32 @@ def test_recovered_messages_join_the_layers_for_good(spark, scratch):
     assert dead_letters.recover(spark, rejected, locs, paths, left).collect() == [] and serving() == after
     layers.replay_raw(spark, paths, locs, T0.date(), T0.date() + dt.timedelta(days=9))
     assert serving() == after and layers.rows_per_date(spark, paths).where("NOT replayable").isEmpty()
+
+
+def _spy_on_writes(monkeypatch, column):
+    """Paths to which tables with ``column`` are written from now on, and the plans of these tables."""
+    seen, write = [], layers.files.write_table
+
+    def spy(df, path, *args, **kwargs):
+        if column in df.columns:
+            seen.append((path, df._jdf.queryExecution().executedPlan().toString()))
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(layers.files, "write_table", spy)
+    return seen
+
+
+def test_payloads_are_not_shuffled_into_the_raw_layer(spark, scratch, monkeypatch):
+    paths = layers.LayerPaths(os.path.join(scratch, "layers"))
+    locs = locations(spark, [(1, "North"), (2, "South")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large to broadcast
+    try:
+        seen = _spy_on_writes(monkeypatch, "payload")
+        layers.refresh_layers(spark, _messages(spark, _base_rows()[:3]), locs, paths)
+        raw = [plan for path, plan in seen if path == paths.raw]
+        layers.append_increment(spark, _messages(spark, _base_rows()), locs, paths)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    added = [plan for path, plan in seen if path == paths.raw][-1]
+    assert len(raw) == 1 and "Exchange hashpartitioning" not in raw[0] + added
+    assert layers.read_layer(spark, paths.raw, layers.RAW_COLUMNS).count() == 5
