@@ -300,12 +300,12 @@ def replay_raw(
     rows = _in_event_dates(raw.where(F.col("is_valid")), start, end)
     in_range = F.col("event_date").between(F.lit(start), F.lit(end))
     current = read_layer(spark, paths.processed, PROCESSED_COLUMNS).where(in_range)
-    rebuilt = processed_layer(rows, locations).join(incomplete_dates(rows, current), "event_date", "left_anti")
     staging = workspace.new_folder(spark, "replay")
-    files.write_table(rebuilt.select(*PROCESSED_COLUMNS), staging)
-    staged = read_layer(spark, staging, PROCESSED_COLUMNS)
-    write_processed(staged, paths.processed)
-    serve_dates(spark, paths, locations, staged.select(F.col("event_date").alias("__sl_date")).distinct())
+    incomplete = stage(incomplete_dates(rows, current), f"{staging}/incomplete")
+    held = rows.select(utc_date_of_epoch("timestamp_detected").alias("event_date")).distinct()
+    dates = stage(held.join(incomplete, "event_date", "left_anti").withColumnRenamed("event_date", "__sl_date"), f"{staging}/dates")
+    write_processed(of_dates(processed_layer(rows, locations), dates, "event_date"), paths.processed)
+    serve_dates(spark, paths, locations, dates)
     workspace.remove_own_folder(spark, staging)
     return read_layer(spark, paths.serving, SERVING_COLUMNS)
 

@@ -268,3 +268,13 @@ def test_payloads_are_not_shuffled_into_the_raw_layer(spark, scratch, monkeypatc
     added = [plan for path, plan in seen if path == paths.raw][-1]
     assert len(raw) == 1 and "Exchange hashpartitioning" not in raw[0] + added
     assert layers.read_layer(spark, paths.raw, layers.RAW_COLUMNS).count() == 5
+
+
+def test_replay_writes_rows_to_the_layers_only(spark, scratch, monkeypatch):
+    paths = layers.LayerPaths(os.path.join(scratch, "layers"))
+    locs = locations(spark, [(1, "North"), (2, "South")])
+    before = sorted(layers.refresh_layers(spark, _messages(spark, _base_rows()), locs, paths).collect())
+    seen = _spy_on_writes(monkeypatch, "item_name")
+    after = layers.replay_raw(spark, paths, locs, T0.date(), T0.date() + dt.timedelta(days=3))
+    assert [path for path, _ in seen] == [paths.processed, paths.serving]
+    assert sorted(after.collect()) == before
