@@ -24,26 +24,19 @@ def write_archive(rows: DataFrame, path: str) -> None:
     files.write_table(rows, path, partition_by=["event_date"], dynamic_partitions=True)
 
 
-def _differing_dates(x: DataFrame, y: DataFrame) -> DataFrame:
-    """Event dates of rows that only one of the two tables has."""
-    return x.exceptAll(y).union(y.exceptAll(x)).select(F.col("event_date").alias("__sl_date")).distinct()
-
-
 def _merge(spark: SparkSession, new: DataFrame, path: str, staging: str) -> None:
     """Merge ``new`` into the archive, keeping one survivor per id; only changed dates are written."""
     if not workspace.path_exists(spark, path):
         write_archive(new, path)
         return
+    new = layers.stage(new, f"{staging}/new")
     held = layers.read_layer(spark, path, layers.ARCHIVE_COLUMNS)
     known = held.join(new, _KEY, "left_semi").select(*held.columns)
     merged = detection_survivors(known.unionByName(new))
-    files.write_table(_differing_dates(known, merged), f"{staging}/archive_dates")
-    dates = spark.read.parquet(f"{staging}/archive_dates")
+    dates = layers.stage(layers.differing_dates(known, merged), f"{staging}/archive_dates")
     others = layers.of_dates(held, dates, "event_date").join(new, _KEY, "left_anti")
     rows = others.select(*held.columns).unionByName(layers.of_dates(merged, dates, "event_date"))
-    files.write_table(rows, f"{staging}/archive")
-    staged = layers.read_layer(spark, f"{staging}/archive", layers.ARCHIVE_COLUMNS)
-    layers.replace_dates(staged, path, "event_date", dates, write_archive)
+    layers.replace_dates(rows, path, "event_date", dates, write_archive)
 
 
 def load_archive(
@@ -62,13 +55,11 @@ def load_archive(
     files.write_table(fields.where(incomplete), set_aside_path)
     survivors = detection_survivors(fields.where(~incomplete))
     dated = survivors.withColumn("event_date", utc_date_of_epoch("timestamp_detected"))
-    files.write_table(dated, f"{staging}/new")
-    new = layers.read_layer(spark, f"{staging}/new", layers.ARCHIVE_COLUMNS)
-    _merge(spark, new, paths.archive, staging)
+    _merge(spark, dated.select(*layers.ARCHIVE_COLUMNS), paths.archive, staging)
 
-    expected = layers.archived_detections(spark, paths, locations)
+    expected = layers.stage(layers.archived_detections(spark, paths, locations), f"{staging}/expected")
     served = layers.read_layer(spark, paths.serving, layers.SERVING_COLUMNS).where(F.col("message_id").isNull())
-    files.write_table(_differing_dates(expected, served), f"{staging}/dates")
-    layers.serve_dates(spark, paths, locations, spark.read.parquet(f"{staging}/dates"))
+    dates = layers.stage(layers.differing_dates(expected, served), f"{staging}/dates")
+    layers.serve_dates(spark, paths, locations, dates, expected)
     workspace.remove_own_folder(spark, staging)
     return layers.read_layer(spark, paths.serving, layers.SERVING_COLUMNS)
