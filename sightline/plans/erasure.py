@@ -51,10 +51,9 @@ def _rewrite(
 ) -> None:
     """Write the remaining ``rows`` of the layer's ``dates``, with new first deliveries named."""
     staging = workspace.new_folder(spark, "erased")
-    files.write_table(dates, f"{staging}/dates")
-    dates = spark.read.parquet(f"{staging}/dates")
-    files.write_table(_name_firsts(layers.of_dates(rows, dates, date), firsts), f"{staging}/rows")
-    layers.replace_dates(layers.read_layer(spark, f"{staging}/rows", columns), path, date, dates, write)
+    dates = layers.stage(dates, f"{staging}/dates")
+    named = _name_firsts(layers.of_dates(rows, dates, date), layers.stage(firsts.select(*_DELIVERY), f"{staging}/firsts"))
+    layers.replace_dates(named.select(*columns), path, date, dates, write)
     workspace.remove_own_folder(spark, staging)
 
 
@@ -71,11 +70,9 @@ def _erase_processed(spark: SparkSession, paths: layers.LayerPaths, camera: int)
 def _erase_archive(spark: SparkSession, paths: layers.LayerPaths, camera: int) -> None:
     staging = workspace.new_folder(spark, "erased_archive")
     rows = layers.read_layer(spark, paths.archive, layers.ARCHIVE_COLUMNS)
-    files.write_table(_dates("event_date", rows.where(F.col(_CAMERA) == camera)), f"{staging}/dates")
-    dates = spark.read.parquet(f"{staging}/dates")
-    files.write_table(layers.of_dates(rows.where(F.col(_CAMERA) != camera), dates, "event_date"), f"{staging}/rows")
-    staged = layers.read_layer(spark, f"{staging}/rows", layers.ARCHIVE_COLUMNS)
-    layers.replace_dates(staged, paths.archive, "event_date", dates, backfill.write_archive)
+    dates = layers.stage(_dates("event_date", rows.where(F.col(_CAMERA) == camera)), f"{staging}/dates")
+    rest = layers.of_dates(rows.where(F.col(_CAMERA) != camera), dates, "event_date")
+    layers.replace_dates(rest, paths.archive, "event_date", dates, backfill.write_archive)
     workspace.remove_own_folder(spark, staging)
 
 

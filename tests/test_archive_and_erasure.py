@@ -125,3 +125,16 @@ def test_increment_empties_a_date_whose_only_detection_moves(spark, world):
     serving = layers.append_increment(spark, earlier, locs, paths)
     assert {r.detection_oid: str(r.event_date) for r in serving.collect()} == {100: "2026-03-01", 101: "2026-03-05", 102: "2026-03-04"}
     assert serving.count() == 3
+
+
+def test_erasure_writes_payloads_to_the_raw_layer_only(spark, world, monkeypatch):
+    paths, locs = world
+    written, write = [], layers.files.write_table
+
+    def spy(df, path, *args, **kwargs):
+        written.extend([path] if "payload" in df.columns else [])
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(layers.files, "write_table", spy)
+    erasure.erase_camera(spark, paths, locs, 7)
+    assert written == [paths.raw]
