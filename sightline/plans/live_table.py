@@ -29,8 +29,9 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
 def lost_detections(live: DataFrame, messages: DataFrame, locations: DataFrame) -> DataFrame:
     """Valid detections of ``messages`` whose id is not in ``live``: one row per id, from its first
     delivery, named and with the columns of the live table."""
-    missing = msg.serving_rows(messages).join(live.select(_KEY), _KEY, "left_anti")
-    return name_locations(missing, locations).select(*jobs.ENRICHED_COLUMNS)
+    valid = msg.valid_messages(msg.parse_messages(messages))
+    missing = valid.join(live.select(_KEY), _KEY, "left_anti")  # before the first deliveries are sought: few are left
+    return name_locations(msg.first_deliveries(missing), locations).select(*jobs.ENRICHED_COLUMNS)
 
 
 def remove_repeats(spark: SparkSession, live_path: str) -> None:
